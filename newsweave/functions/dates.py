@@ -45,6 +45,12 @@ def _at_offset(y, mo, d, h, mi, s, offset_minutes) -> Column:
     return F.timestamp_seconds(F.unix_seconds(local) - offset_minutes.cast("long") * 60)
 
 
+def _fields(t: Column, pattern: str, groups: int) -> Column:
+    """The pattern's capture groups as an array (one regex pass), NULL on no match."""
+    joined = F.regexp_replace(t, pattern, "|".join(f"${i}" for i in range(1, groups + 1)))
+    return F.when(t.rlike(pattern), F.split(joined, r"\|"))
+
+
 def parse_pub_date(text: Column) -> Column:
     """Parse an RFC 822 or ISO 8601 date string to a UTC timestamp.
 
@@ -54,25 +60,18 @@ def parse_pub_date(text: Column) -> Column:
     Anything else, the empty string included, gives NULL.
     """
     t = F.trim(text)
-
-    def rfc(i):
-        return F.regexp_extract(t, _RFC822, i)
-
-    def iso(i):
-        return F.regexp_extract(t, _ISO8601, i)
-
-    rfc_sec = F.when(rfc(6) == "", F.lit(0)).otherwise(rfc(6).cast("int"))
-    rfc_ts = _at_offset(rfc(3).cast("int"), _month_number(rfc(2)), rfc(1).cast("int"),
-                        rfc(4).cast("int"), rfc(5).cast("int"), rfc_sec, _zone_minutes(rfc(7)))
-    iso_zone = iso(7)
+    r = _fields(t, _RFC822, 7)
+    i = _fields(t, _ISO8601, 7)
+    rfc_sec = F.when(r[5] == "", F.lit(0)).otherwise(r[5].cast("int"))
+    rfc_ts = _at_offset(r[2].cast("int"), _month_number(r[1]), r[0].cast("int"),
+                        r[3].cast("int"), r[4].cast("int"), rfc_sec, _zone_minutes(r[6]))
+    iso_zone = i[6]
     iso_minutes = F.when(iso_zone == "Z", F.lit(0)).otherwise(
         F.when(F.substring(iso_zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
         * (F.substring(iso_zone, 2, 2).cast("int") * 60 + F.substring(iso_zone, 5, 2).cast("int")))
-    iso_ts = _at_offset(iso(1).cast("int"), iso(2).cast("int"), iso(3).cast("int"),
-                        iso(4).cast("int"), iso(5).cast("int"), iso(6).cast("int"), iso_minutes)
-    return (F.when(t.rlike(_RFC822), rfc_ts)
-            .when(t.rlike(_ISO8601), iso_ts)
-            .otherwise(F.lit(None).cast("timestamp")))
+    iso_ts = _at_offset(i[0].cast("int"), i[1].cast("int"), i[2].cast("int"),
+                        i[3].cast("int"), i[4].cast("int"), i[5].cast("int"), iso_minutes)
+    return F.coalesce(rfc_ts, iso_ts)
 
 
 def week_start(ts: Column) -> Column:
