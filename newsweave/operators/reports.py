@@ -12,6 +12,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 W = "week_start"
+
+# Reference SQL (DuckDB) over the stored ``weekly_network_stats`` table, n = 2.
+LATEST_NETWORK_METRICS_SQL = """
+with d as (
+    select *, row_number() over (partition by week_start order by created_at desc nulls last, id desc) as rn
+    from weekly_network_stats where week_start is not null)
+select week_start, num_nodes, num_edges, avg_path_length, clustering_coefficient, num_communities
+from d where rn = 1
+order by week_start desc
+limit 2
+"""
+
+# Reference SQL (DuckDB) for the week-over-week changes.
+WEEK_OVER_WEEK_SQL = """
+with d as (
+    select *, row_number() over (partition by week_start order by created_at desc nulls last, id desc) as rn
+    from weekly_network_stats where week_start is not null),
+l as (
+    select week_start, num_nodes, clustering_coefficient as clustering,
+           lag(week_start) over (order by week_start) as prev_week_start,
+           lag(num_nodes) over (order by week_start) as prev_num_nodes,
+           lag(clustering_coefficient) over (order by week_start) as prev_clustering
+    from d where rn = 1)
+select week_start, prev_week_start, num_nodes, prev_num_nodes, clustering, prev_clustering,
+       case when num_nodes = 0 then 0.0 else abs(prev_num_nodes - num_nodes) / num_nodes end as number_change,
+       case when clustering = 0 then 0.0 else abs(prev_clustering - clustering) / clustering end as density_change,
+       case when prev_num_nodes = 0 then 0.0 else (num_nodes - prev_num_nodes) / prev_num_nodes end as node_change,
+       case when prev_clustering = 0 then 0.0 else (clustering - prev_clustering) / prev_clustering end
+           as clustering_change
+from l where prev_week_start is not null
+"""
 TOPICS_SCHEMA = "array<struct<topic:string, terms:array<string>, weights:array<double>>>"
 
 
