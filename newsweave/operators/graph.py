@@ -356,33 +356,38 @@ def avg_path_length(edges: DataFrame, sources: DataFrame | None = None) -> DataF
 # ----------------------------------------------------------------- PageRank
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
              block: int = 10, max_iter: int = 1000) -> DataFrame:
     """Weighted PageRank per week; each edge runs both ways, a loop is one arc.
 
     Every node is an endpoint of an edge of positive weight, so no node lacks
-    out-arcs.  Iterations run in blocks of ``block`` steps; each block is
-    checkpointed and the loop stops when a block moves no week's scores by
-    more than ``tol`` in L1 norm.
+    out-arcs and every node receives an arc.  Each arc row carries its
+    week's teleport term, so one iteration is one broadcast join and one
+    aggregation.  Iterations run in checkpointed blocks of ``block`` steps;
+    the loop stops when a block moves no week's scores by more than ``tol``
+    in L1 norm, which leaves each score within about tol / 4 of the fixed
+    point (a block contracts the error by at least 0.85^10).
     """
     _ready(edges)
     arcs = (edges.select(W, F.col("node_a").alias("u"), F.col("node_b").alias("v"), "weight")
             .unionByName(edges.filter(F.col("node_a") != F.col("node_b"))
                          .select(W, F.col("node_b").alias("u"), F.col("node_a").alias("v"), "weight")))
     out_w = arcs.groupBy(W, "u").agg(F.sum("weight").alias("wsum"))
-    arcs = (arcs.join(out_w, [W, "u"]).select(W, "u", "v", (F.col("weight") / F.col("wsum")).alias("p"))
-            .checkpoint())
     n = node_counts(edges)
-    base = n.select(W, ((1.0 - damping) / F.col("n")).alias("base"))
-    base = base.checkpoint()
+    arcs = (arcs.join(out_w, [W, "u"]).join(n, W)
+            .select(W, "u", "v", (F.col("weight") / F.col("wsum")).alias("p"),
+                    ((1.0 - damping) / F.col("n")).alias("base"))
+            .checkpoint())
+    if arcs.count() <= BROADCAST_ADJ_ROWS:
+        arcs = F.broadcast(arcs)
     pr = graph_nodes(edges).join(n, W).select(W, "node", (1.0 / F.col("n")).alias("pr")).checkpoint()
     done = 0
     while done < max_iter:
         nxt = pr
         for _ in range(block):
-            flow = (arcs.join(nxt.withColumnRenamed("node", "u"), [W, "u"])
-                    .groupBy(W, F.col("v").alias("node")).agg(F.sum(F.col("pr") * F.col("p")).alias("flow")))
-            nxt = flow.join(base, W).select(W, "node", (F.col("base") + damping * F.col("flow")).alias("pr"))
+            nxt = (arcs.join(nxt.withColumnRenamed("node", "u"), [W, "u"])
+                   .groupBy(W, F.col("v").alias("node"))
+                   .agg((F.max("base") + damping * F.sum(F.col("pr") * F.col("p"))).alias("pr")))
         nxt = nxt.checkpoint()
         done += block
         moved = (nxt.join(pr.withColumnRenamed("pr", "old"), [W, "node"])
