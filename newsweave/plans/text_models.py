@@ -129,3 +129,20 @@ def comparison_narrative(spark: SparkSession, folder: str, client_factory=M.Offl
     rows = latest.join(moves, "week_start", "left").select("week_start", "prev_week_start", prompt.alias("prompt"))
     out = M.complete_prompts(rows, client_factory, M.REPORT_SYSTEM)
     return out.select("week_start", "prev_week_start", F.col("reply").alias("narrative"), "error")
+
+
+def topic_coherence(spark: SparkSession, folder: str) -> DataFrame:
+    """C_v coherence of each stored week's topics against that week's texts."""
+    topics = TP.stored_topic_terms(read_table(spark, folder, "weekly_digests"))
+    return TP.cv_coherence(topics, TP.term_positions(read_table(spark, folder, "articles")))
+
+
+def topic_map(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Topic shares, distances and 2-D positions per week."""
+    return TP.topic_map(TP.topic_inputs(read_table(spark, folder, "articles")), k=k)
+
+
+def topic_count_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Coherence of corpus-wide topic models for 2 to 20 topics."""
+    articles = read_table(spark, folder, "articles")
+    return TP.topic_count_sweep(TP.topic_inputs(articles), TP.term_positions(articles))
