@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # English month abbreviations of RFC 822 dates, in calendar order.
@@ -51,17 +51,7 @@ def _fields(t: Column, pattern: str, groups: int) -> Column:
     return F.when(t.rlike(pattern), F.split(joined, r"\|"))
 
 
-def parse_pub_date(text: Column) -> Column:
-    """Parse an RFC 822 or ISO 8601 date string to a UTC timestamp.
-
-    RFC 822: optional weekday, 1- or 2-digit day, English month abbreviation,
-    ``HH:mm[:ss]`` and a zone (GMT, UT, UTC, Z, +hhmm/-hhmm or a US zone name).
-    ISO 8601: ``yyyy-MM-ddTHH:mm:ss`` with ``Z`` or ``+hh:mm``/``-hh:mm``.
-    Anything else, the empty string included, gives NULL.
-    """
-    t = F.trim(text)
-    r = _fields(t, _RFC822, 7)
-    i = _fields(t, _ISO8601, 7)
+def _from_parts(r: Column, i: Column) -> Column:
     rfc_sec = F.when(r[5] == "", F.lit(0)).otherwise(r[5].cast("int"))
     rfc_ts = _at_offset(r[2].cast("int"), _month_number(r[1]), r[0].cast("int"),
                         r[3].cast("int"), r[4].cast("int"), rfc_sec, _zone_minutes(r[6]))
@@ -74,6 +64,31 @@ def parse_pub_date(text: Column) -> Column:
     return F.coalesce(rfc_ts, iso_ts)
 
 
+def parse_pub_date(text: Column) -> Column:
+    """Parse an RFC 822 or ISO 8601 date string to a UTC timestamp.
+
+    RFC 822: optional weekday, 1- or 2-digit day, English month abbreviation,
+    ``HH:mm[:ss]`` and a zone (GMT, UT, UTC, Z, +hhmm/-hhmm or a US zone name).
+    ISO 8601: ``yyyy-MM-ddTHH:mm:ss`` with ``Z`` or ``+hh:mm``/``-hh:mm``.
+    Anything else, the empty string included, gives NULL.  On a DataFrame
+    prefer ``with_pub_date``, which evaluates each pattern once per row.
+    """
+    t = F.trim(text)
+    return _from_parts(_fields(t, _RFC822, 7), _fields(t, _ISO8601, 7))
+
+
+def with_pub_date(df: DataFrame, text_col: str, out_col: str = "published_date") -> DataFrame:
+    """``df`` with ``out_col`` parsed from ``text_col`` like ``parse_pub_date``.
+
+    The pattern groups are computed in their own projection, so each regular
+    expression runs once per row however often the parts are used.
+    """
+    t = F.trim(F.col(text_col))
+    parts = df.withColumn("_rfc_parts", _fields(t, _RFC822, 7)).withColumn("_iso_parts", _fields(t, _ISO8601, 7))
+    return (parts.withColumn(out_col, _from_parts(F.col("_rfc_parts"), F.col("_iso_parts")))
+            .drop("_rfc_parts", "_iso_parts"))
+
+
 def week_start(ts: Column) -> Column:
     """Monday of the UTC date of ``ts``."""
     return F.date_trunc("week", ts).cast("date")

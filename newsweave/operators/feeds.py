@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsweave.functions.dates import parse_pub_date
+from newsweave.functions.dates import with_pub_date
 from newsweave.functions.replies import string_field
 from newsweave.functions.text import link_host
 
@@ -92,7 +92,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         string_field(obj, "author").alias("author"), string_field(obj, "description").alias("description"),
         string_field(obj, "pubDate").alias("pub_date"), string_field(obj, "content").alias("content"),
         tags.alias("tags"),
-    ).withColumn("published_date", parse_pub_date(F.col("pub_date")))
+    ).transform(lambda d: with_pub_date(d, "pub_date"))
 
 
 def reject_reason(decoded: DataFrame) -> Column:
@@ -108,7 +108,12 @@ def reject_reason(decoded: DataFrame) -> Column:
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
-    decoded = decode_messages(messages)
+    """Decoded messages with their first failing rule (``reason``, NULL when valid).
+
+    The decoded fields are checkpointed first: inlining the JSON decoding into
+    every rule would produce more generated code than one JVM method can hold.
+    """
+    decoded = decode_messages(messages).checkpoint()
     return decoded.withColumn("reason", reject_reason(decoded))
 
 
@@ -146,7 +151,7 @@ def new_articles(candidates: DataFrame, existing: DataFrame, order: list[Column]
 
 def valid_entries(entries: DataFrame) -> DataFrame:
     """Published feed entries that pass the article table's rules."""
-    dated = entries.withColumn("published_date", parse_pub_date(F.col("pub_date_text")))
+    dated = with_pub_date(entries, "pub_date_text")
     return dated.filter(F.col("published_date").isNotNull()
                         & (F.length("title") <= MAX_TITLE) & (F.length("link") <= MAX_LINK)
                         & (F.length("author") <= MAX_AUTHOR))
