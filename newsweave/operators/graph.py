@@ -270,16 +270,29 @@ def _source_counts(sources: DataFrame) -> DataFrame:
     return sources.groupBy(W).agg(F.count(F.lit(1)).alias("k"))
 
 
-def betweenness_centrality(edges: DataFrame, sources: DataFrame | None = None) -> DataFrame:
+def all_pairs(edges: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """``(adjacency, levels)`` of a BFS from every node, to share between the
+    path-length, closeness and betweenness measures of the same graph."""
+    _ready(edges)
+    adj = sized_adjacency(edges)
+    return adj, bfs_levels(adj, graph_nodes(edges).select(W, F.col("node").alias("src")))
+
+
+def betweenness_centrality(edges: DataFrame, sources: DataFrame | None = None,
+                           shared: tuple | None = None) -> DataFrame:
     """Normalized node betweenness; from all nodes, or estimated from ``sources``.
 
     With a source sample of size k the dependency sums are scaled by n / k.
+    ``shared`` takes the result of ``all_pairs`` to reuse its BFS.
     """
     _ready(edges)
-    adj = sized_adjacency(edges)
     nodes = graph_nodes(edges)
     src = sources if sources is not None else nodes.select(W, F.col("node").alias("src"))
-    node_sums, _ = brandes(adj, bfs_levels(adj, src))
+    adj, levels = shared if shared is not None else (None, None)
+    if levels is None:
+        adj = sized_adjacency(edges)
+        levels = bfs_levels(adj, src)
+    node_sums, _ = brandes(adj, levels)
     out = (nodes.join(node_counts(edges), W).join(_source_counts(src), W, "left")
            .join(node_sums, [W, "node"], "left"))
     scale = F.col("n") / F.col("k")
@@ -299,7 +312,8 @@ def edge_betweenness(edges: DataFrame) -> DataFrame:
                       (F.coalesce("esum", F.lit(0.0)) / (F.col("n") * (F.col("n") - 1))).alias("score"))
 
 
-def closeness_centrality(edges: DataFrame, sources: DataFrame | None = None) -> DataFrame:
+def closeness_centrality(edges: DataFrame, sources: DataFrame | None = None,
+                         shared: tuple | None = None) -> DataFrame:
     """``(r / D) * (r / (n - 1))`` per node; estimated when ``sources`` is given.
 
     Exact: r and D come from a BFS out of every node.  Sampled: the BFS runs
@@ -307,17 +321,17 @@ def closeness_centrality(edges: DataFrame, sources: DataFrame | None = None) ->
     v stand in for all nodes, scaled by (n - 1) / k'.
     """
     _ready(edges)
-    adj = sized_adjacency(edges)
     nodes = graph_nodes(edges)
     n = node_counts(edges)
     if sources is None:
-        sums = distance_sums(bfs_levels(adj, nodes.select(W, F.col("node").alias("src"))))
+        levels = shared[1] if shared is not None else all_pairs(edges)[1]
+        sums = distance_sums(levels)
         out = nodes.join(n, W).join(sums.withColumnRenamed("src", "node"), [W, "node"], "left")
         r, dsum = F.coalesce("reached", F.lit(0)), F.col("dist_sum")
         score = F.when((r == 0) | (F.col("n") <= 1), F.lit(0.0)).otherwise(
             (r / dsum) * (r / (F.col("n") - 1)))
         return out.select(W, "node", score.alias("score"))
-    levels = bfs_levels(adj, sources)
+    levels = bfs_levels(sized_adjacency(edges), sources)
     parts = [lv.select(W, "node", "src", F.lit(d).alias("dist")) for d, lv in enumerate(levels) if d > 0]
     reach = parts[0] if parts else levels[0].select(W, "node", "src", F.lit(0).alias("dist")).limit(0)
     for p in parts[1:]:
@@ -333,17 +347,21 @@ def closeness_centrality(edges: DataFrame, sources: DataFrame | None = None) ->
     return out.select(W, "node", score.alias("score"))
 
 
-def avg_path_length(edges: DataFrame, sources: DataFrame | None = None) -> DataFrame:
+def avg_path_length(edges: DataFrame, sources: DataFrame | None = None,
+                    shared: tuple | None = None) -> DataFrame:
     """Mean hop distance over ordered pairs; NULL when disconnected, 0 when n = 1.
 
     With ``sources`` it is the mean distance from the sampled sources to every
     other node, which equals the exact value when every node is a source.
     """
     _ready(edges)
-    adj = sized_adjacency(edges)
     nodes = graph_nodes(edges)
     src = sources if sources is not None else nodes.select(W, F.col("node").alias("src"))
-    sums = distance_sums(bfs_levels(adj, src)).groupBy(W).agg(
+    if sources is None and shared is not None:
+        levels = shared[1]
+    else:
+        levels = bfs_levels(sized_adjacency(edges), src)
+    sums = distance_sums(levels).groupBy(W).agg(
         F.sum("reached").alias("pairs"), F.sum("dist_sum").alias("total"))
     out = node_counts(edges).join(_source_counts(src), W).join(sums, W, "left")
     pairs, total = F.coalesce("pairs", F.lit(0)), F.coalesce("total", F.lit(0))

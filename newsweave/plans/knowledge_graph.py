@@ -115,11 +115,13 @@ def node_attributes(spark: SparkSession, folder: str) -> DataFrame:
     return R.node_attributes(weekly_edges(spark, folder))
 
 
-def centrality_scores(edges: DataFrame) -> dict[str, DataFrame]:
+def centrality_scores(edges: DataFrame, shared: tuple | None = None) -> dict[str, DataFrame]:
+    """The four stored centralities; ``shared`` reuses one all-pairs BFS."""
+    shared = shared or G.all_pairs(edges)
     return {
         "degree_centrality": G.degree_centrality(edges).select("week_start", "node", "score"),
-        "betweenness_centrality": G.betweenness_centrality(edges),
-        "closeness_centrality": G.closeness_centrality(edges),
+        "betweenness_centrality": G.betweenness_centrality(edges, shared=shared),
+        "closeness_centrality": G.closeness_centrality(edges, shared=shared),
         "page_rank": G.pagerank(edges),
     }
 
@@ -165,8 +167,9 @@ def weekly_knowledge_graph_build(spark: SparkSession, folder: str, out_dir: str
     groups = G.communities(edges, 1).checkpoint()
     attrs = R.node_attributes(edges, groups).checkpoint()
     comps = G.connected_components(edges)
-    sinks.replace_weeks(R.network_metrics(edges, comps), f"{target}/network_metrics")
-    top = R.top_nodes(centrality_scores(edges)).checkpoint()
+    shared = G.all_pairs(edges)
+    sinks.replace_weeks(R.network_metrics(edges, comps, shared), f"{target}/network_metrics")
+    top = R.top_nodes(centrality_scores(edges, shared)).checkpoint()
     sinks.replace_weeks(R.metrics_json(top).withColumn("created_at", F.current_timestamp()),
                         f"{target}/node_metrics")
     sinks.replace_weeks(R.node_link_documents(edges, attrs), f"{target}/graph_json", fmt="text")
