@@ -22,15 +22,23 @@ def feed_status_report(spark: SparkSession, folder: str) -> DataFrame:
     return FD.feed_status(_entries(spark, folder))
 
 
-def feed_poll_publish(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def feed_poll_publish(spark: SparkSession, folder: str, out_dir: str | None = None,
+                      servers: str | None = None, topic: str = "articles") -> DataFrame:
     """Normalized entries of the archived fetches, published as topic messages.
 
-    Writes ``messages/`` (key, value) and ``feed_status/`` under ``out_dir``.
+    With ``servers`` the messages go to the Kafka ``topic``; otherwise they are
+    written as ``messages/`` (key, value) under ``out_dir``.  The per-fetch
+    status goes to ``feed_status/``.
     """
     entries = _entries(spark, folder)
     published = FD.published_entries(entries).checkpoint()
     target = (out_dir or new_run_dir(spark, "feed-poll")).rstrip("/")
-    sinks.append(FD.to_messages(published), f"{target}/messages")
+    messages = FD.to_messages(published)
+    if servers:
+        (messages.write.format("kafka").option("kafka.bootstrap.servers", servers)
+         .option("topic", topic).save())
+    else:
+        sinks.append(messages, f"{target}/messages")
     sinks.append(FD.feed_status(entries), f"{target}/feed_status")
     return published.select("fetch_id", "entry_no", "feed_id", "message_key", "title", "link", "author",
                             "description", "pub_date_text", "tags", "content")

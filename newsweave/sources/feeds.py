@@ -102,3 +102,32 @@ def feed_entries(fetches: DataFrame) -> DataFrame:
     """Parse every fetch's body; see the module docstring for the row shape."""
     cols = fetches.select("fetch_id", "feed_id", "url", "fetched_at", "body")
     return cols.mapInPandas(_parse_batches, ENTRY_SCHEMA)
+
+
+FETCH_SCHEMA = "url string, fetched_at timestamp, http_status int, body string, error string"
+
+
+def fetch_feeds(urls: DataFrame, fetcher_factory) -> DataFrame:
+    """Fetch every feed URL with an injected fetcher, one fetcher per task.
+
+    ``fetcher_factory()`` returns an object with ``get(url) -> (status, body)``.
+    A failing feed yields its error and a NULL body; the others go on.
+    """
+    import datetime
+
+    def run(batches):
+        fetcher = fetcher_factory()
+        for pdf in batches:
+            rows = []
+            for url in pdf["url"]:
+                now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+                try:
+                    status, body = fetcher.get(url)
+                    rows.append((url, now, status, body, None))
+                except Exception as exc:
+                    rows.append((url, now, None, None, f"{type(exc).__name__}: {exc}"))
+            out = pd.DataFrame(rows, columns=["url", "fetched_at", "http_status", "body", "error"])
+            out["http_status"] = out["http_status"].astype("Int32")
+            yield out
+
+    return urls.select("url").mapInPandas(run, FETCH_SCHEMA)

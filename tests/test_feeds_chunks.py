@@ -47,3 +47,21 @@ def test_chunks_bounded_and_cover_text():
         assert piece in joined
     assert split_text("") == []
     assert split_text("short text") == ["short text"]
+
+
+class _Archive:
+    """A made-up fetcher serving one feed and failing on another."""
+
+    def get(self, url):
+        if "broken" in url:
+            raise ConnectionError("unreachable")
+        return 200, FEED
+
+
+def test_fetch_keeps_going_after_a_failure(spark):
+    from newsweave.sources.feeds import fetch_feeds
+
+    urls = spark.createDataFrame([("https://a.example/feed",), ("https://broken.example/feed",)], "url string")
+    got = {r.url: (r.http_status, r.body is not None, r.error) for r in fetch_feeds(urls, _Archive).collect()}
+    assert got["https://a.example/feed"] == (200, True, None)
+    assert got["https://broken.example/feed"][0] is None and "unreachable" in got["https://broken.example/feed"][2]
