@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 W = "week_start"
 
-# Reference SQL (DuckDB) over the stored ``weekly_network_stats`` table, n = 2.
+# The same result in SQL (DuckDB) over the stored ``weekly_network_stats`` table, n = 2.
 LATEST_NETWORK_METRICS_SQL = """
 with d as (
     select *, row_number() over (partition by week_start order by created_at desc nulls last, id desc) as rn
@@ -24,7 +24,7 @@ order by week_start desc
 limit 2
 """
 
-# Reference SQL (DuckDB) for the week-over-week changes.
+# The same result in SQL (DuckDB) for the week-over-week changes.
 WEEK_OVER_WEEK_SQL = """
 with d as (
     select *, row_number() over (partition by week_start order by created_at desc nulls last, id desc) as rn

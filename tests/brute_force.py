@@ -1,4 +1,4 @@
-"""Brute-force graph measures in plain Python, used as the tests' reference.
+"""Brute-force graph measures in plain Python, the tests' ground truth.
 
 Each function takes an edge list ``[(a, b), ...]`` (undirected, self-loops
 allowed) and follows the textbook definition directly, with no shortcuts.

@@ -4,7 +4,7 @@ import random
 import pytest
 
 from newsweave.operators import graph as G
-from tests import graph_reference as R
+from tests import brute_force as R
 
 W1 = dt.date(2024, 1, 1)
 W2 = dt.date(2024, 1, 8)
