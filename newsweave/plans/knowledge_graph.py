@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from newsweave.operators import graph as G
 from newsweave.operators import graph_report as R
+from newsweave.operators import models as M
+from newsweave.operators import text as X
 from newsweave.operators import triples as T
 from newsweave.session import new_run_dir, work_dir
 from newsweave.sources import sinks
@@ -30,11 +32,18 @@ def cumulative_triples(triples: DataFrame) -> DataFrame:
 
 
 def weekly_edges(spark: SparkSession, folder: str, merge: str = "last",
-                 cumulative: bool = False) -> DataFrame:
-    """The checkpointed weekly edge table built from the stored replies."""
+                 cumulative: bool = False, new_replies: DataFrame | None = None) -> DataFrame:
+    """The checkpointed weekly edge table built from the stored replies.
+
+    ``new_replies`` (same columns as ``extraction_replies``) are added to the
+    stored ones, e.g. the replies of a run that extracted pending chunks.
+    """
     work_dir(spark)
-    triples = T.clean_triples(T.reply_triples(read_table(spark, folder, "extraction_replies")),
-                              read_table(spark, folder, "articles"))
+    replies = read_table(spark, folder, "extraction_replies").select(
+        "reply_id", "article_id", "chunk_no", "requested_at", "reply")
+    if new_replies is not None:
+        replies = replies.unionByName(new_replies.select(*replies.columns))
+    triples = T.clean_triples(T.reply_triples(replies), read_table(spark, folder, "articles"))
     if cumulative:
         triples = cumulative_triples(triples)
     triples = triples.checkpoint()
@@ -153,16 +162,29 @@ def graph_node_link_export(spark: SparkSession, folder: str, out_dir: str | None
 
 
 def weekly_knowledge_graph_build(spark: SparkSession, folder: str, out_dir: str | None = None,
-                                 cumulative: bool = False, merge: str = "last") -> DataFrame:
+                                 cumulative: bool = False, merge: str = "last",
+                                 client_factory=None) -> DataFrame:
     """The weekly graph job: edges, metrics, top nodes, exports and snapshots.
 
+    With ``client_factory`` it first asks the model for triples of the chunks
+    that lack a stored reply, stores those replies under ``replies/`` and
+    builds from stored plus new replies; without it, from stored replies.
     Writes under ``out_dir`` (a fresh folder in the work folder by default):
     ``edges/``, ``network_metrics/``, ``node_metrics/``, ``graph_json/``, and
     a dated snapshot of nodes and edges, each partitioned by week so a rerun
     replaces a week's outputs.  Returns the node attributes.
     """
     target = (out_dir or new_run_dir(spark, "knowledge-graph")).rstrip("/")
-    edges = weekly_edges(spark, folder, merge=merge, cumulative=cumulative)
+    new_replies = None
+    if client_factory is not None:
+        pending = X.pending_extraction_chunks(read_table(spark, folder, "articles"),
+                                              read_table(spark, folder, "extraction_replies"))
+        asked = (M.complete_prompts(M.chunk_prompts(pending), client_factory, M.TRIPLE_SYSTEM)
+                 .withColumn("requested_at", F.current_timestamp())
+                 .withColumn("reply_id", F.xxhash64("article_id", "chunk_no", "requested_at")))
+        sinks.append(asked, f"{target}/replies")
+        new_replies = spark.read.parquet(f"{target}/replies")
+    edges = weekly_edges(spark, folder, merge=merge, cumulative=cumulative, new_replies=new_replies)
     sinks.replace_weeks(edges, f"{target}/edges")
     groups = G.communities(edges, 1).checkpoint()
     attrs = R.node_attributes(edges, groups).checkpoint()
