@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from newsweave.functions.chunking import chunk_column
 from newsweave.functions.dates import week_start
 from newsweave.functions.text import strip_markup, word_terms
+from newsweave.session import ship_package
 
 W = "week_start"
 
 
 def text_chunks(articles: DataFrame, size: int = 1000, overlap: int = 200) -> DataFrame:
     """Overlapping chunks of each article's content, numbered from 0."""
+    ship_package(articles.sparkSession)
     rows = articles.select(F.col("id").alias("article_id"), "content").filter(
         F.col("content").isNotNull() & (F.col("content") != ""))
     return rows.select("article_id", F.posexplode(chunk_column(F.col("content"), size, overlap))

@@ -72,3 +72,32 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     elif path.startswith("/"):
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``newsweave`` importable in the Python workers of this session.
+
+    Operators that run Python in tasks (``mapInPandas``, pandas UDFs) pickle
+    functions by reference to this package.  The package is zipped once per
+    SparkContext and added with ``addPyFile``, which distributes it to every
+    executor; nothing is needed when the workers already have it installed.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="newsweave-code-"), "newsweave.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("newsweave", os.path.relpath(full, root)))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)

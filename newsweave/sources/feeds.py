@@ -14,6 +14,8 @@ import xml.etree.ElementTree as ET
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from newsweave.session import ship_package
+
 ATOM = "{http://www.w3.org/2005/Atom}"
 DC_CREATOR = "{http://purl.org/dc/elements/1.1/}creator"
 CONTENT_ENCODED = "{http://purl.org/rss/1.0/modules/content/}encoded"
@@ -100,6 +102,7 @@ def _parse_batches(batches):
 
 def feed_entries(fetches: DataFrame) -> DataFrame:
     """Parse every fetch's body; see the module docstring for the row shape."""
+    ship_package(fetches.sparkSession)
     cols = fetches.select("fetch_id", "feed_id", "url", "fetched_at", "body")
     return cols.mapInPandas(_parse_batches, ENTRY_SCHEMA)
 
@@ -130,4 +133,5 @@ def fetch_feeds(urls: DataFrame, fetcher_factory) -> DataFrame:
             out["http_status"] = out["http_status"].astype("Int32")
             yield out
 
+    ship_package(urls.sparkSession)
     return urls.select("url").mapInPandas(run, FETCH_SCHEMA)
