@@ -70,3 +70,13 @@ def test_prompt_batches_are_ordered_tens(spark):
     assert [len(r.article_ids) for r in got] == [10, 10, 3]
     assert got[2].prompt == "1. d21\n2. d22\n3. d23"
     assert got[0].article_ids == list(range(1, 11))
+
+
+def test_offline_summary_is_never_empty_for_text():
+    from newsweave.operators.models import SUMMARY_SYSTEM, OfflineClient
+
+    client = OfflineClient()
+    assert client.complete(SUMMARY_SYSTEM, "Short one. Tiny.") == "- Short one. Tiny."
+    assert client.complete(SUMMARY_SYSTEM, "   ") == ""
+    long_text = "This sentence has more than five words in it. Another short one."
+    assert client.complete(SUMMARY_SYSTEM, long_text) == "- This sentence has more than five words in it."
