@@ -478,3 +478,34 @@ def communities(edges: DataFrame, level: int = 1) -> DataFrame:
     numbered = firsts.withColumn("group", F.row_number().over(
         Window.partitionBy(W).orderBy("first")).cast("int"))
     return comp.join(numbered, [W, "component"]).select(W, "node", "group")
+
+
+def label_propagation(edges: DataFrame, max_rounds: int = 30) -> DataFrame:
+    """Communities by label propagation (Raghavan et al. 2007), per week.
+
+    A bounded-cost alternative to Girvan-Newman for large weekly graphs, with
+    different results.  Each round every node takes the most frequent label
+    among its neighbours and itself (ties to the smallest label); rounds stop
+    when no label changes or after ``max_rounds``.  The choice is a partial
+    aggregation (``min_by``), so a hub never gathers its neighbours in one
+    group.  ``group`` numbers a week's communities from 1 by smallest member.
+    """
+    _ready(edges)
+    adj = sized_adjacency(edges)
+    labels = _cut(graph_nodes(edges).withColumn("label", F.col("node")))
+    for _ in range(max_rounds):
+        votes = (adj.join(labels.withColumnRenamed("node", "v"), [W, "v"])
+                 .select(W, F.col("u").alias("node"), "label")
+                 .unionByName(labels.select(W, "node", "label")))
+        counted = votes.groupBy(W, "node", "label").agg(F.count(F.lit(1)).alias("c"))
+        chosen = _cut(counted.groupBy(W, "node").agg(
+            F.min_by("label", F.struct((-F.col("c")).alias("neg"), F.col("label"))).alias("label")))
+        changed = (chosen.join(labels.withColumnRenamed("label", "old"), [W, "node"])
+                   .filter(F.col("old") != F.col("label")).limit(1).count())
+        labels = chosen
+        if changed == 0:
+            break
+    firsts = labels.groupBy(W, "label").agg(F.min("node").alias("first"))
+    numbered = firsts.withColumn("group", F.row_number().over(
+        Window.partitionBy(W).orderBy("first")).cast("int"))
+    return labels.join(numbered, [W, "label"]).select(W, "node", "group")

@@ -199,3 +199,8 @@ def weekly_knowledge_graph_build(spark: SparkSession, folder: str, out_dir: str
     sinks.replace_weeks(attrs.withColumn("snapshot_date", snapshot_day), f"{target}/snapshot/nodes")
     sinks.replace_weeks(edges.withColumn("snapshot_date", snapshot_day), f"{target}/snapshot/edges")
     return attrs
+
+
+def label_propagation_communities(spark: SparkSession, folder: str, max_rounds: int = 30) -> DataFrame:
+    """Weekly communities by label propagation, the large-graph alternative."""
+    return G.label_propagation(weekly_edges(spark, folder), max_rounds)

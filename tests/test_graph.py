@@ -90,3 +90,10 @@ def test_sampled_with_all_sources_is_exact(spark):
     e_cl = {r.node: r.score for r in G.closeness_centrality(edges).collect()}
     s_cl = {r.node: r.score for r in G.closeness_centrality(edges, G.sample_sources(edges, 100)).collect()}
     assert s_cl == pytest.approx(e_cl)
+
+
+def test_label_propagation_on_worked_graphs(worked):
+    groups = {(r.week_start, r.node): r.group for r in G.label_propagation(worked).collect()}
+    assert [groups[(W1, v)] for v in "abcdef"] == [1, 1, 1, 2, 2, 2]
+    week2 = [groups[(W2, v)] for v in "abcxy"]
+    assert week2[3] == week2[4] and week2[3] not in week2[:3]
