@@ -13,7 +13,7 @@ scalars (convergence flags) reach the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from newsweave.session import work_dir
@@ -202,10 +202,14 @@ def bfs_levels(adj: DataFrame, sources: DataFrame, max_levels: int = 100000) ->
         for old in ([cur] if prev is None else [cur, prev]):
             reach = reach.unionByName(old.select(W, "src", "node", F.lit(0.0).alias("sigma"),
                                                  F.lit(1).alias("seen")))
+        # The level's row count is observed during its checkpoint job, so
+        # the emptiness test costs no extra job.
+        seen = Observation()
         step = _kept(reach.groupBy(W, "src", "node")
                      .agg(F.sum("sigma").alias("sigma"), F.max("seen").alias("seen"))
-                     .filter(F.col("seen") == 0).drop("seen"))
-        if step.isEmpty():
+                     .filter(F.col("seen") == 0).drop("seen")
+                     .observe(seen, F.count(F.lit(1)).alias("rows")))
+        if seen.get["rows"] == 0:
             break
         levels.append(step)
         prev, cur = cur, step
