@@ -13,9 +13,10 @@ scalars (convergence flags) reach the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsweave.operators.paths import shortest_path_sums
 from newsweave.session import work_dir
 
 W = "week_start"
@@ -96,11 +97,9 @@ def transitivity(edges: DataFrame) -> DataFrame:
                             F.when(a_low, F.col("node_b")).otherwise(F.col("node_a")).alias("y"))
     o2 = oriented.select(W, "x", F.col("y").alias("z"))
     wedges = oriented.join(o2, [W, "x"]).filter(F.col("y") < F.col("z"))
+    # y < z, and simple edges are stored smaller end first.
     closing = wedges.select(W, F.col("y").alias("node_a"), F.col("z").alias("node_b")) \
         .join(s, [W, "node_a", "node_b"], "left_semi")
-    closing = closing.unionByName(
-        wedges.select(W, F.col("z").alias("node_a"), F.col("y").alias("node_b"))
-        .join(s, [W, "node_a", "node_b"], "left_semi"))
     tri = closing.groupBy(W).agg(F.count(F.lit(1)).alias("tri"))
     weeks = edges.select(W).distinct()
     out = weeks.join(triples, W, "left").join(tri, W, "left")
@@ -112,7 +111,7 @@ def transitivity(edges: DataFrame) -> DataFrame:
 # ---------------------------------------------------------- connected parts
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(week_start, node, component)``: the smallest node name reachable.
 
     Minimum-label propagation with pointer jumping (each node also adopts its
@@ -120,9 +119,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     component diameter rather than the diameter itself.
     """
     _ready(edges)
-    adj = sized_adjacency(edges)
+    adj = adjacency(edges).checkpoint()
     labels = graph_nodes(edges).withColumn("component", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         msgs = (adj.join(labels.withColumnRenamed("node", "u"), [W, "u"])
                 .select(W, F.col("v").alias("node"), "component"))
         merged = labels.unionByName(msgs).groupBy(W, "node").agg(F.min("component").alias("component"))
@@ -136,8 +135,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
                    .filter(F.col("old") != F.col("component")).limit(1).count())
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 # ---------------------------------------------------- breadth-first search
@@ -156,222 +154,81 @@ def sample_sources(edges: DataFrame, k: int | None = None) -> DataFrame:
             .select(W, F.col("node").alias("src")))
 
 
-def _kept(df: DataFrame) -> DataFrame:
-    """Materialize a loop step with a reliable checkpoint (one job).
-
-    The checkpoint both survives executor loss and truncates the logical
-    plan, which would otherwise grow with every step of the loop.
-    """
-    return df.checkpoint()
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    return df.checkpoint()
-
-
-# Largest adjacency table (rows) that is broadcast to every task of a loop;
-# above it the joins shuffle on (week_start, node).
-BROADCAST_ADJ_ROWS = 2_000_000
+def all_nodes(edges: DataFrame) -> DataFrame:
+    """``(week_start, src)``: every node as a source."""
+    return graph_nodes(edges).select(W, F.col("node").alias("src"))
 
 
-def sized_adjacency(edges: DataFrame) -> DataFrame:
-    """Checkpointed adjacency, marked for broadcast when its row count is small."""
-    adj = _cut(adjacency(edges))
-    return F.broadcast(adj) if adj.count() <= BROADCAST_ADJ_ROWS else adj
-
+def all_pairs(edges: DataFrame) -> DataFrame:
+    """The sums over shortest paths from every node, to share between the
+    path-length, closeness and betweenness measures of the same graph."""
+    _ready(edges)
+    return shortest_path_sums(simple_edges(edges), all_nodes(edges)).checkpoint()
 
-def bfs_levels(adj: DataFrame, sources: DataFrame, max_levels: int = 100000) -> list[DataFrame]:
-    """Level-synchronous BFS from many sources at once, all weeks together.
 
-    Returns one persisted DataFrame per level ``L`` with rows
-    ``(week_start, src, node, sigma)``: nodes at hop distance ``L`` from
-    ``src`` and their shortest-path counts (doubles, so they cannot overflow).
-    In an undirected graph a neighbour of a level-L node lies on level L-1, L
-    or L+1, so each step anti-joins only the two previous levels.
-    """
-    _ready(adj)
-    level0 = _kept(sources.select(W, "src", F.col("src").alias("node"), F.lit(1.0).alias("sigma")))
-    levels = [level0]
-    prev = None
-    cur = level0
-    for _ in range(max_levels):
-        # One shuffle per level: expansions and the two previous levels meet
-        # in a single aggregation; groups holding a visited row are dropped.
-        reach = (cur.join(adj.withColumnRenamed("u", "node"), [W, "node"])
-                 .select(W, "src", F.col("v").alias("node"), "sigma", F.lit(0).alias("seen")))
-        for old in ([cur] if prev is None else [cur, prev]):
-            reach = reach.unionByName(old.select(W, "src", "node", F.lit(0.0).alias("sigma"),
-                                                 F.lit(1).alias("seen")))
-        # The level's row count is observed during its checkpoint job, so
-        # the emptiness test costs no extra job.
-        seen = Observation()
-        step = _kept(reach.groupBy(W, "src", "node")
-                     .agg(F.sum("sigma").alias("sigma"), F.max("seen").alias("seen"))
-                     .filter(F.col("seen") == 0).drop("seen")
-                     .observe(seen, F.count(F.lit(1)).alias("rows")))
-        if seen.get["rows"] == 0:
-            break
-        levels.append(step)
-        prev, cur = cur, step
-    return levels
-
-
-def distance_sums(levels: list[DataFrame]) -> DataFrame:
-    """``(week_start, src, reached, dist_sum)`` over all levels >= 1."""
-    parts = [lv.groupBy(W, "src").agg(F.count(F.lit(1)).alias("reached"),
-                                      (F.count(F.lit(1)) * F.lit(d)).alias("dist_sum"))
-             for d, lv in enumerate(levels) if d > 0]
-    if not parts:
-        return levels[0].select(W, "src", F.lit(0).cast("long").alias("reached"),
-                                F.lit(0).cast("long").alias("dist_sum")).limit(0)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy(W, "src").agg(F.sum("reached").alias("reached"), F.sum("dist_sum").alias("dist_sum"))
-
-
-def brandes(adj: DataFrame, levels: list[DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Dependency accumulation (Brandes 2001) over BFS levels, deepest first.
-
-    Returns ``(node_sums, edge_sums)``: per week and node the sum over sources
-    of the pair dependencies delta(s, v) (v != s), and per week and non-loop
-    edge ``(node_a < node_b)`` the sum over sources of its path shares.
-    """
-    node_parts, edge_parts = [], []
-    delta = None
-    for depth in range(len(levels) - 1, 0, -1):
-        cur = levels[depth]
-        if delta is not None:
-            cur = (cur.join(delta, [W, "src", "node"], "left")
-                   .withColumn("delta", F.coalesce("delta", F.lit(0.0))))
-        else:
-            cur = cur.withColumn("delta", F.lit(0.0))
-        node_parts.append(cur.groupBy(W, "node").agg(F.sum("delta").alias("dsum")))
-        pred = levels[depth - 1].select(W, "src", F.col("node").alias("v"), F.col("sigma").alias("sigma_v"))
-        contrib = (cur.select(W, "src", F.col("node").alias("w"), F.col("sigma").alias("sigma_w"), "delta")
-                   .join(adj.select(W, F.col("u").alias("w"), "v"), [W, "w"])
-                   .join(pred, [W, "src", "v"])
-                   .select(W, "src", "v", "w",
-                           (F.col("sigma_v") / F.col("sigma_w") * (1.0 + F.col("delta"))).alias("c")))
-        delta = _kept(contrib.groupBy(W, "src", F.col("v").alias("node"))
-                      .agg(F.sum("c").alias("delta")))
-        edge_parts.append(contrib.groupBy(W, F.least("v", "w").alias("node_a"),
-                                          F.greatest("v", "w").alias("node_b"))
-                          .agg(F.sum("c").alias("esum")))
-    spark = adj.sparkSession
-    node_sums = spark.createDataFrame([], f"{W} date, node string, dsum double")
-    edge_sums = spark.createDataFrame([], f"{W} date, node_a string, node_b string, esum double")
-    for p in node_parts:
-        node_sums = node_sums.unionByName(p)
-    for p in edge_parts:
-        edge_sums = edge_sums.unionByName(p)
-    node_sums = node_sums.groupBy(W, "node").agg(F.sum("dsum").alias("dsum"))
-    edge_sums = edge_sums.groupBy(W, "node_a", "node_b").agg(F.sum("esum").alias("esum"))
-    return node_sums, edge_sums
+def _sums(edges: DataFrame, sources: DataFrame | None, shared: DataFrame | None, kind: str) -> DataFrame:
+    if shared is None:
+        shared = shortest_path_sums(simple_edges(edges), sources if sources is not None else all_nodes(edges))
+    return shared.where(F.col("kind") == kind).drop("kind")
 
 
 def _source_counts(sources: DataFrame) -> DataFrame:
     return sources.groupBy(W).agg(F.count(F.lit(1)).alias("k"))
 
 
-def all_pairs(edges: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """``(adjacency, levels)`` of a BFS from every node, to share between the
-    path-length, closeness and betweenness measures of the same graph."""
-    _ready(edges)
-    adj = sized_adjacency(edges)
-    return adj, bfs_levels(adj, graph_nodes(edges).select(W, F.col("node").alias("src")))
-
-
 def betweenness_centrality(edges: DataFrame, sources: DataFrame | None = None,
-                           shared: tuple | None = None) -> DataFrame:
+                           shared: DataFrame | None = None) -> DataFrame:
     """Normalized node betweenness; from all nodes, or estimated from ``sources``.
 
     With a source sample of size k the dependency sums are scaled by n / k.
-    ``shared`` takes the result of ``all_pairs`` to reuse its BFS.
+    ``shared`` takes the result of ``all_pairs`` to reuse its searches.
     """
-    _ready(edges)
-    nodes = graph_nodes(edges)
-    src = sources if sources is not None else nodes.select(W, F.col("node").alias("src"))
-    adj, levels = shared if shared is not None else (None, None)
-    if levels is None:
-        adj = sized_adjacency(edges)
-        levels = bfs_levels(adj, src)
-    node_sums, _ = brandes(adj, levels)
-    out = (nodes.join(node_counts(edges), W).join(_source_counts(src), W, "left")
-           .join(node_sums, [W, "node"], "left"))
-    scale = F.col("n") / F.col("k")
+    src = sources if sources is not None else all_nodes(edges)
+    sums = _sums(edges, sources, shared, "between").select(W, "node", "value")
+    out = (graph_nodes(edges).join(node_counts(edges), W).join(_source_counts(src), W, "left")
+           .join(sums, [W, "node"], "left"))
     score = F.when(F.col("n") <= 2, F.lit(0.0)).otherwise(
-        F.coalesce(F.col("dsum") * scale, F.lit(0.0)) / ((F.col("n") - 1) * (F.col("n") - 2)))
+        F.coalesce(F.col("value") * F.col("n") / F.col("k"), F.lit(0.0)) / ((F.col("n") - 1) * (F.col("n") - 2)))
     return out.select(W, "node", score.alias("score"))
 
 
 def edge_betweenness(edges: DataFrame) -> DataFrame:
     """Normalized shortest-path load of every non-loop edge, per week."""
-    _ready(edges)
-    adj = sized_adjacency(edges)
-    nodes = graph_nodes(edges)
-    _, edge_sums = brandes(adj, bfs_levels(adj, nodes.select(W, F.col("node").alias("src"))))
-    out = simple_edges(edges).join(node_counts(edges), W).join(edge_sums, [W, "node_a", "node_b"], "left")
+    loads = _sums(edges, None, None, "edge").select(W, F.col("node").alias("node_a"), F.col("other").alias("node_b"), "value")
+    out = simple_edges(edges).join(node_counts(edges), W).join(loads, [W, "node_a", "node_b"], "left")
     return out.select(W, "node_a", "node_b",
-                      (F.coalesce("esum", F.lit(0.0)) / (F.col("n") * (F.col("n") - 1))).alias("score"))
+                      (F.coalesce("value", F.lit(0.0)) / (F.col("n") * (F.col("n") - 1))).alias("score"))
 
 
 def closeness_centrality(edges: DataFrame, sources: DataFrame | None = None,
-                         shared: tuple | None = None) -> DataFrame:
+                         shared: DataFrame | None = None) -> DataFrame:
     """``(r / D) * (r / (n - 1))`` per node; estimated when ``sources`` is given.
 
-    Exact: r and D come from a BFS out of every node.  Sampled: the BFS runs
-    from the sources only, and for each node v the reached sources other than
-    v stand in for all nodes, scaled by (n - 1) / k'.
+    ``r`` nodes reach a node over distances that sum to ``D``.  In a sample the
+    reached sources other than the node itself stand in for all nodes.
     """
-    _ready(edges)
-    nodes = graph_nodes(edges)
-    n = node_counts(edges)
-    if sources is None:
-        levels = shared[1] if shared is not None else all_pairs(edges)[1]
-        sums = distance_sums(levels)
-        out = nodes.join(n, W).join(sums.withColumnRenamed("src", "node"), [W, "node"], "left")
-        r, dsum = F.coalesce("reached", F.lit(0)), F.col("dist_sum")
-        score = F.when((r == 0) | (F.col("n") <= 1), F.lit(0.0)).otherwise(
-            (r / dsum) * (r / (F.col("n") - 1)))
-        return out.select(W, "node", score.alias("score"))
-    levels = bfs_levels(sized_adjacency(edges), sources)
-    parts = [lv.select(W, "node", "src", F.lit(d).alias("dist")) for d, lv in enumerate(levels) if d > 0]
-    reach = parts[0] if parts else levels[0].select(W, "node", "src", F.lit(0).alias("dist")).limit(0)
-    for p in parts[1:]:
-        reach = reach.unionByName(p)
-    per_node = reach.groupBy(W, "node").agg(F.count(F.lit(1)).alias("cnt"), F.sum("dist").alias("dsum"))
-    src_flag = sources.select(W, F.col("src").alias("node"), F.lit(1).alias("is_src"))
-    out = (nodes.join(n, W).join(_source_counts(sources), W)
-           .join(per_node, [W, "node"], "left").join(src_flag, [W, "node"], "left"))
-    k_other = F.col("k") - F.coalesce("is_src", F.lit(0))
-    cnt = F.coalesce("cnt", F.lit(0))
-    score = F.when((cnt == 0) | (k_other == 0), F.lit(0.0)).otherwise(
-        (cnt / F.col("dsum")) * (cnt / k_other))
+    src = sources if sources is not None else all_nodes(edges)
+    is_source = src.select(W, F.col("src").alias("node"), F.lit(1).alias("is_source"))
+    out = (graph_nodes(edges).join(_source_counts(src), W).join(is_source, [W, "node"], "left")
+           .join(_sums(edges, sources, shared, "reached").drop("other"), [W, "node"], "left"))
+    others, r = F.col("k") - F.coalesce("is_source", F.lit(0)), F.coalesce("value", F.lit(0.0))
+    score = F.when((r == 0) | (others == 0), F.lit(0.0)).otherwise((r / F.col("distance")) * (r / others))
     return out.select(W, "node", score.alias("score"))
 
 
 def avg_path_length(edges: DataFrame, sources: DataFrame | None = None,
-                    shared: tuple | None = None) -> DataFrame:
+                    shared: DataFrame | None = None) -> DataFrame:
     """Mean hop distance over ordered pairs; NULL when disconnected, 0 when n = 1.
 
     With ``sources`` it is the mean distance from the sampled sources to every
     other node, which equals the exact value when every node is a source.
     """
-    _ready(edges)
-    nodes = graph_nodes(edges)
-    src = sources if sources is not None else nodes.select(W, F.col("node").alias("src"))
-    if sources is None and shared is not None:
-        levels = shared[1]
-    else:
-        levels = bfs_levels(sized_adjacency(edges), src)
-    sums = distance_sums(levels).groupBy(W).agg(
-        F.sum("reached").alias("pairs"), F.sum("dist_sum").alias("total"))
+    src = sources if sources is not None else all_nodes(edges)
+    sums = _sums(edges, sources, shared, "source").groupBy(W).agg(F.sum("value").alias("pairs"), F.sum("distance").alias("total"))
     out = node_counts(edges).join(_source_counts(src), W).join(sums, W, "left")
-    pairs, total = F.coalesce("pairs", F.lit(0)), F.coalesce("total", F.lit(0))
-    value = (F.when(F.col("n") == 1, F.lit(0.0))
-             .when(pairs < F.col("k") * (F.col("n") - 1), F.lit(None).cast("double"))
-             .otherwise(total / (F.col("k") * (F.col("n") - 1))))
+    pairs = F.col("k") * (F.col("n") - 1)
+    value = (F.when(F.col("n") == 1, F.lit(0.0)).when(F.col("pairs") < pairs, F.lit(None).cast("double"))
+             .otherwise(F.col("total") / pairs))
     return out.select(W, value.alias("avg_path_length"))
 
 
@@ -379,12 +236,12 @@ def avg_path_length(edges: DataFrame, sources: DataFrame | None = None,
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
-             block: int = 10, max_iter: int = 1000) -> DataFrame:
+             block: int = 10) -> DataFrame:
     """Weighted PageRank per week; each edge runs both ways, a loop is one arc.
 
     Every node is an endpoint of an edge of positive weight, so no node lacks
     out-arcs and every node receives an arc.  Each arc row carries its
-    week's teleport term, so one iteration is one broadcast join and one
+    week's teleport term, so one iteration is one join and one
     aggregation.  Iterations run in checkpointed blocks of ``block`` steps;
     the loop stops when a block moves no week's scores by more than ``tol``
     in L1 norm, which leaves each score within about tol / 4 of the fixed
@@ -400,31 +257,27 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
             .select(W, "u", "v", (F.col("weight") / F.col("wsum")).alias("p"),
                     ((1.0 - damping) / F.col("n")).alias("base"))
             .checkpoint())
-    if arcs.count() <= BROADCAST_ADJ_ROWS:
-        arcs = F.broadcast(arcs)
     pr = graph_nodes(edges).join(n, W).select(W, "node", (1.0 / F.col("n")).alias("pr")).checkpoint()
-    done = 0
-    while done < max_iter:
+    while True:
         nxt = pr
         for _ in range(block):
             nxt = (arcs.join(nxt.withColumnRenamed("node", "u"), [W, "u"])
                    .groupBy(W, F.col("v").alias("node"))
                    .agg((F.max("base") + damping * F.sum(F.col("pr") * F.col("p"))).alias("pr")))
         nxt = nxt.checkpoint()
-        done += block
         moved = (nxt.join(pr.withColumnRenamed("pr", "old"), [W, "node"])
                  .groupBy(W).agg(F.sum(F.abs(F.col("pr") - F.col("old"))).alias("err"))
                  .agg(F.max("err")).first()[0])
         pr = nxt
         if moved is None or moved < tol:
-            break
-    return pr.select(W, "node", F.col("pr").alias("score"))
+            return pr.select(W, "node", F.col("pr").alias("score"))
 
 
 # ------------------------------------------------------------- communities
 
 
-def _round9(x):
+def round9(x: Column) -> Column:
+    """``x`` to 9 significant digits."""
     return F.format_string("%.8e", x).cast("double")
 
 
@@ -440,75 +293,69 @@ def communities(edges: DataFrame, level: int = 1) -> DataFrame:
     communities from 1 by their smallest member.
     """
     _ready(edges)
-    nodes = _cut(graph_nodes(edges))
-    n = _cut(node_counts(edges))
-    current = _cut(simple_edges(edges))
-    for _ in range(level):
-        active = [r[0] for r in current.select(W).distinct().collect()]
-        removed = None
-        while active:
-            live = current.filter(F.col(W).isin(active))
-            adj = sized_adjacency(live)
-            sources = nodes.filter(F.col(W).isin(active)).select(W, F.col("node").alias("src"))
-            levels = bfs_levels(adj, sources)
-            if removed is not None:
-                # The previous removal split a week when its endpoints no
-                # longer reach each other; such weeks have finished this level.
-                reached = levels[0].limit(0).select(W)
-                for lv in levels[1:]:
-                    reached = reached.unionByName(
-                        lv.join(removed, [W, "src", "node"], "left_semi").select(W))
-                joined = {r[0] for r in reached.distinct().collect()}
-                active = [w for w in active if w in joined]
-                if not active:
-                    break
-                levels = [lv.filter(F.col(W).isin(active)) for lv in levels]
-                live = live.filter(F.col(W).isin(active))
-            _, esums = brandes(adj, levels)
-            scored = (live.join(esums, [W, "node_a", "node_b"], "left").join(n, W)
-                      .select(W, "node_a", "node_b",
-                              _round9(F.coalesce("esum", F.lit(0.0)) / (F.col("n") * (F.col("n") - 1)))
-                              .alias("score")))
-            best = scored.withColumn("_r", F.row_number().over(
-                Window.partitionBy(W).orderBy(F.col("score").desc(), "node_a", "node_b")))
-            top = _cut(best.filter("_r = 1").select(W, "node_a", "node_b"))
-            current = _cut(current.join(top, [W, "node_a", "node_b"], "left_anti"))
-            removed = top.select(W, F.col("node_a").alias("src"), F.col("node_b").alias("node"))
-            remaining = {r[0] for r in current.select(W).distinct().collect()}
-            active = [w for w in active if w in remaining]
-    comp = connected_components(current.unionByName(
-        nodes.select(W, F.col("node").alias("node_a"), F.col("node").alias("node_b"))))
+    simple, sources = simple_edges(edges).checkpoint(), all_nodes(edges).checkpoint()
+    n = node_counts(edges)
+    left = {r[W]: level for r in simple.select(W).distinct().collect()}
+    removed: dict = {week: set() for week in left}
+    joined: dict = {}
+    score = round9(F.col("value") / (F.col("n") * (F.col("n") - 1)))
+    load = F.when(F.col("kind") == "edge", F.struct((-score).alias("s"), "node", "other"))
+    while left:
+        # One job per removal: each week's heaviest edge, and how many ordered pairs are still joined.
+        live = F.col(W).isin(list(left))
+        sums = shortest_path_sums(simple.where(live), sources.where(live), removed).join(n, W)
+        rows = sums.groupBy(W).agg(F.min(load).alias("best"), F.sum(F.when(F.col("kind") == "source", F.col("value"))).alias("pairs")).collect()
+        for week, best, pairs in rows:
+            if pairs < joined.get(week, 0):
+                left[week] -= 1
+            joined[week] = pairs
+            if not left[week] or best is None:
+                del left[week]
+            else:
+                removed[week].add((best["node"], best["other"]))
+    gone = edges.sparkSession.createDataFrame([(w, *e) for w, es in removed.items() for e in es], f"{W} date, node_a string, node_b string")
+    alone = sources.select(W, F.col("src").alias("node_a"), F.col("src").alias("node_b"))
+    comp = connected_components(simple.join(gone, [W, "node_a", "node_b"], "left_anti").unionByName(alone))
     firsts = comp.groupBy(W, "component").agg(F.min("node").alias("first"))
     numbered = firsts.withColumn("group", F.row_number().over(
         Window.partitionBy(W).orderBy("first")).cast("int"))
     return comp.join(numbered, [W, "component"]).select(W, "node", "group")
 
 
-def label_propagation(edges: DataFrame, max_rounds: int = 30) -> DataFrame:
+def label_propagation(edges: DataFrame) -> DataFrame:
     """Communities by label propagation (Raghavan et al. 2007), per week.
 
     A bounded-cost alternative to Girvan-Newman for large weekly graphs, with
-    different results.  Each round every node takes the most frequent label
-    among its neighbours and itself (ties to the smallest label); rounds stop
-    when no label changes or after ``max_rounds``.  The choice is a partial
-    aggregation (``min_by``), so a hub never gathers its neighbours in one
-    group.  ``group`` numbers a week's communities from 1 by smallest member.
+    different results.  A node wants the most frequent label among its
+    neighbours (ties to the smallest label) if that is more frequent than its
+    own.  Of neighbours that want to change, only the one with the largest hash
+    does so in a round; every change then joins more neighbours of equal label,
+    so the rounds come to an end by themselves.  ``group`` numbers a week's
+    communities from 1 by smallest member.
     """
     _ready(edges)
-    adj = sized_adjacency(edges)
-    labels = _cut(graph_nodes(edges).withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    adj = adjacency(edges).checkpoint()
+    labels = graph_nodes(edges).withColumn("label", F.col("node")).checkpoint()
+    turn = 0
+    while True:
         votes = (adj.join(labels.withColumnRenamed("node", "v"), [W, "v"])
-                 .select(W, F.col("u").alias("node"), "label")
-                 .unionByName(labels.select(W, "node", "label")))
-        counted = votes.groupBy(W, "node", "label").agg(F.count(F.lit(1)).alias("c"))
-        chosen = _cut(counted.groupBy(W, "node").agg(
-            F.min_by("label", F.struct((-F.col("c")).alias("neg"), F.col("label"))).alias("label")))
-        changed = (chosen.join(labels.withColumnRenamed("label", "old"), [W, "node"])
-                   .filter(F.col("old") != F.col("label")).limit(1).count())
-        labels = chosen
-        if changed == 0:
+                 .groupBy(W, F.col("u").alias("node"), "label").agg(F.count(F.lit(1)).alias("c")))
+        own = labels.withColumnRenamed("label", "own")
+        wanted = (votes.join(own, [W, "node"]).groupBy(W, "node")
+                  .agg(F.min(F.struct((-F.col("c")).alias("neg"), F.col("label"))).alias("best"),
+                       F.coalesce(F.max(F.when(F.col("label") == F.col("own"), F.col("c"))), F.lit(0)).alias("now"))
+                  .where(-F.col("best.neg") > F.col("now"))
+                  .select(W, "node", F.col("best.label").alias("wanted"), F.struct(F.xxhash64("node", F.lit(turn)), "node").alias("h"))
+                  .checkpoint())
+        if wanted.isEmpty():
             break
+        rivals = (adj.join(wanted.select(W, F.col("node").alias("v"), "h"), [W, "v"])
+                  .groupBy(W, F.col("u").alias("node")).agg(F.max("h").alias("rival")))
+        changed = (wanted.join(rivals, [W, "node"], "left")
+                   .where(F.col("rival").isNull() | (F.col("h") > F.col("rival"))).select(W, "node", "wanted"))
+        labels = (labels.join(changed, [W, "node"], "left")
+                  .select(W, "node", F.coalesce("wanted", "label").alias("label")).checkpoint())
+        turn += 1
     firsts = labels.groupBy(W, "label").agg(F.min("node").alias("first"))
     numbered = firsts.withColumn("group", F.row_number().over(
         Window.partitionBy(W).orderBy("first")).cast("int"))

@@ -124,9 +124,9 @@ def node_attributes(spark: SparkSession, folder: str) -> DataFrame:
     return R.node_attributes(weekly_edges(spark, folder))
 
 
-def centrality_scores(edges: DataFrame, shared: tuple | None = None) -> dict[str, DataFrame]:
+def centrality_scores(edges: DataFrame, shared: DataFrame | None = None) -> dict[str, DataFrame]:
     """The four stored centralities; ``shared`` reuses one all-pairs BFS."""
-    shared = shared or G.all_pairs(edges)
+    shared = shared if shared is not None else G.all_pairs(edges)
     return {
         "degree_centrality": G.degree_centrality(edges).select("week_start", "node", "score"),
         "betweenness_centrality": G.betweenness_centrality(edges, shared=shared),
@@ -201,6 +201,6 @@ def weekly_knowledge_graph_build(spark: SparkSession, folder: str, out_dir: str
     return attrs
 
 
-def label_propagation_communities(spark: SparkSession, folder: str, max_rounds: int = 30) -> DataFrame:
+def label_propagation_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly communities by label propagation, the large-graph alternative."""
-    return G.label_propagation(weekly_edges(spark, folder), max_rounds)
+    return G.label_propagation(weekly_edges(spark, folder))

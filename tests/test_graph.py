@@ -4,6 +4,7 @@ import random
 import pytest
 
 from newsweave.operators import graph as G
+from newsweave.operators.graph_report import top_nodes
 from tests import brute_force as R
 
 W1 = dt.date(2024, 1, 1)
@@ -80,6 +81,26 @@ def test_random_graphs_match_brute_force(spark):
         assert {r.node: r.score for r in pr if r.week_start == w} == pytest.approx(R.pagerank(es), abs=1e-8)
 
 
+def test_communities_match_brute_force(spark):
+    rng = random.Random(11)
+    weeks = {dt.date(2024, 1, 1) + dt.timedelta(days=7 * i): random_graph(rng, rng.randint(4, 10), 0.3)
+             for i in range(4)}
+    found = G.communities(edges_df(spark, weeks)).collect()
+    for w, es in weeks.items():
+        smallest = R.girvan_newman_level([(a, b) for a, b, _ in es])
+        number = {first: i for i, first in enumerate(sorted(set(smallest.values())), 1)}
+        assert {r.node: r.group for r in found if r.week_start == w} == {v: number[first] for v, first in smallest.items()}
+
+
+def test_equal_scores_rank_by_name(spark):
+    """The leaves of a star are alike, so they follow in name order."""
+    star = edges_df(spark, {W1: [("hub", leaf, 1.0) for leaf in "edcba"]})
+    rows = top_nodes({"betweenness_centrality": G.betweenness_centrality(star), "closeness_centrality": G.closeness_centrality(star)}).collect()
+    for metric in ("betweenness_centrality", "closeness_centrality"):
+        ranked = sorted((r.rank, r.node) for r in rows if r.metric == metric)
+        assert [n for _, n in ranked] == ["hub", "a", "b", "c", "d"]
+
+
 def test_sampled_with_all_sources_is_exact(spark):
     rng = random.Random(3)
     weeks = {W1: random_graph(rng, 8, 0.4)}
