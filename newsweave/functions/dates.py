@@ -90,8 +90,9 @@ def with_pub_date(df: DataFrame, text_col: str, out_col: str = "published_date")
 
 
 def week_start(ts: Column) -> Column:
-    """Monday of the UTC date of ``ts``."""
-    return F.date_trunc("week", ts).cast("date")
+    """Monday of the UTC date of ``ts``, whatever the session's time zone."""
+    day = F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int")
+    return F.date_from_unix_date((day - F.pmod(day + 3, F.lit(7))).cast("int"))  # day 0 was a Thursday
 
 
 def week_end(start: Column) -> Column:
@@ -105,5 +106,5 @@ def in_legacy_week(ts: Column) -> Column:
     Older runs selected a week with ``published_date <= Sunday`` where Sunday
     was a date, so anything later on Sunday fell outside every week.
     """
-    sunday_midnight = F.to_timestamp(F.date_add(week_start(ts), 6))
-    return ts <= sunday_midnight
+    sunday = F.unix_date(F.date_add(week_start(ts), 6)).cast("long")
+    return F.unix_micros(ts) <= sunday * 86_400_000_000

@@ -19,9 +19,20 @@ def json_list_body(reply: Column) -> Column:
     return body
 
 
+def single_json(text: Column) -> Column:
+    """The one JSON value that ``text`` holds as a variant; NULL if anything follows it.
+
+    The parser stops after the first value, so the text is parsed once inside a list
+    and once inside an object: only a single value is valid in both.
+    """
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    held = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(held.isNotNull() & (F.size(listed) == 1), F.element_at(listed, 1))
+
+
 def parse_json_list(reply: Column) -> Column:
     """The reply's JSON array as ``array<variant>``; NULL when unusable."""
-    parsed = F.try_parse_json(json_list_body(reply))
+    parsed = single_json(json_list_body(reply))
     is_array = F.schema_of_variant(parsed).startswith("ARRAY")
     return F.when(is_array, F.try_variant_get(parsed, "$", "array<variant>"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsweave.functions.dates import with_pub_date
-from newsweave.functions.replies import string_field
+from newsweave.functions.replies import single_json, string_field
 from newsweave.functions.text import link_host
 
 ARTICLE_COLUMNS = ("id", "title", "link", "description", "published_date", "content",
@@ -28,6 +28,11 @@ def feed_status(entries: DataFrame) -> DataFrame:
                         F.when(F.col("ok"), F.col("n_entries")).otherwise(F.lit(0)).cast("int").alias("count"))
 
 
+def trimmed(text: Column) -> Column:
+    """``text`` without white space of any kind at its ends."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+
+
 def message_key(title: Column, pub_date_text: Column) -> Column:
     """Message id, equal exactly for equal (title, date text)."""
     return F.sha2(F.concat_ws("\u0000", F.coalesce(title, F.lit("")), F.coalesce(pub_date_text, F.lit(""))), 256)
@@ -35,7 +40,7 @@ def message_key(title: Column, pub_date_text: Column) -> Column:
 
 def published_entries(entries: DataFrame) -> DataFrame:
     """Entries that carry a title and a link, normalized for the article topic."""
-    title, link = F.trim(F.col("title")), F.trim(F.col("link"))
+    title, link = trimmed(F.col("title")), trimmed(F.col("link"))
     kept = entries.filter(F.col("entry_no").isNotNull()).select(
         "fetch_id", "entry_no", "feed_id", "fetched_at", title.alias("title"), link.alias("link"),
         "author", "description", "pub_date_text", "tags", "content")
@@ -60,7 +65,7 @@ def feed_health(sources: DataFrame, entries: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "failure").alias("n_failures"),
         F.sum("count").alias("n_entries"),
         F.max(F.when(F.col("status") == "ok", F.col("fetched_at"))).alias("last_ok_at")))
-    link = F.trim(F.col("link"))
+    link = trimmed(F.col("link"))
     links = (entries.filter(F.col("ok") & F.col("entry_no").isNotNull() & link.isNotNull() & (link != ""))
              .select("feed_id", link.alias("l")).distinct()
              .groupBy("feed_id").agg(F.count(F.lit(1)).alias("distinct_links")))
@@ -74,15 +79,13 @@ def feed_health(sources: DataFrame, entries: DataFrame) -> DataFrame:
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Typed article fields of each topic message, NULL where absent or mistyped."""
     text = F.col("value").cast("string")
-    parsed = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    parsed = F.when(F.is_valid_utf8(text), single_json(text))
     obj = F.when(F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
-    tags_v = F.try_variant_get(obj, "$.tags", "variant")
-    tags = F.when(F.schema_of_variant(tags_v).startswith("ARRAY"),
-                  F.try_variant_get(obj, "$.tags", "array<string>"))
     staged = messages.select("partition", "offset", "timestamp", "topic", "key", obj.alias("obj"))
     obj = F.col("obj")
     tags_v = F.try_variant_get(obj, "$.tags", "variant")
-    tags = F.when(F.schema_of_variant(tags_v).startswith("ARRAY"),
+    items = F.when(F.schema_of_variant(tags_v).startswith("ARRAY"), F.try_variant_get(obj, "$.tags", "array<variant>"))
+    tags = F.when(F.forall(items, lambda t: F.schema_of_variant(t) == "STRING"),
                   F.try_variant_get(obj, "$.tags", "array<string>"))
     return staged.select(
         "partition", "offset", "timestamp", "topic",

@@ -11,12 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsweave.session import work_dir
+
 _LOCAL_BITS = 33
 
 
 def ordinal(df: DataFrame, order: list[Column], name: str = "ordinal") -> DataFrame:
     """Add ``name``: the 0-based position of each row in ``order`` (a total order)."""
-    sorted_df = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    # Stored once: a second run of the sort could split the rows differently.
+    work_dir(df.sparkSession)
+    sorted_df = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     with_part = (sorted_df
                  .withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
                  .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_part"), _LOCAL_BITS)))

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from newsweave.operators import graph as G
 from newsweave.operators import graph_report as R
-from newsweave.operators import models as M
-from newsweave.operators import text as X
 from newsweave.operators import triples as T
+from newsweave.plans.extraction import extract_pending
 from newsweave.session import new_run_dir, work_dir
 from newsweave.sources import sinks
-from newsweave.sources.tables import read_table
+from newsweave.sources.tables import read_stored, read_table
 
 
 def cumulative_triples(triples: DataFrame) -> DataFrame:
@@ -167,23 +166,18 @@ def weekly_knowledge_graph_build(spark: SparkSession, folder: str, out_dir: str
     """The weekly graph job: edges, metrics, top nodes, exports and snapshots.
 
     With ``client_factory`` it first asks the model for triples of the chunks
-    that lack a stored reply, stores those replies under ``replies/`` and
-    builds from stored plus new replies; without it, from stored replies.
+    that lack a reply and stores the answers under ``replies/``.  The graph is
+    built from the recorded replies and all that ``replies/`` holds, also from
+    earlier runs.
     Writes under ``out_dir`` (a fresh folder in the work folder by default):
     ``edges/``, ``network_metrics/``, ``node_metrics/``, ``graph_json/``, and
     a dated snapshot of nodes and edges, each partitioned by week so a rerun
     replaces a week's outputs.  Returns the node attributes.
     """
     target = (out_dir or new_run_dir(spark, "knowledge-graph")).rstrip("/")
-    new_replies = None
     if client_factory is not None:
-        pending = X.pending_extraction_chunks(read_table(spark, folder, "articles"),
-                                              read_table(spark, folder, "extraction_replies"))
-        asked = (M.complete_prompts(M.chunk_prompts(pending), client_factory, M.TRIPLE_SYSTEM)
-                 .withColumn("requested_at", F.current_timestamp())
-                 .withColumn("reply_id", F.xxhash64("article_id", "chunk_no", "requested_at")))
-        sinks.append(asked, f"{target}/replies")
-        new_replies = spark.read.parquet(f"{target}/replies")
+        extract_pending(spark, folder, target, client_factory)
+    new_replies = read_stored(spark, f"{target}/replies")
     edges = weekly_edges(spark, folder, merge=merge, cumulative=cumulative, new_replies=new_replies)
     sinks.replace_weeks(edges, f"{target}/edges")
     groups = G.communities(edges, 1).checkpoint()

@@ -16,6 +16,7 @@ from newsweave.operators import models as M
 from newsweave.operators import reports as R
 from newsweave.operators import text as X
 from newsweave.operators import topics as TP
+from newsweave.plans.extraction import extract_pending
 from newsweave.session import new_run_dir
 from newsweave.sources import sinks
 from newsweave.sources.tables import read_table
@@ -39,7 +40,7 @@ def weekly_topics(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 def topic_term_relevance(spark: SparkSession, folder: str) -> DataFrame:
     """Frequency, saliency and relevance of each topic's terms per week."""
     counts = TP.topic_inputs(read_table(spark, folder, "articles")).checkpoint()
-    return TP.term_relevance(TP.weekly_topics(counts), counts)
+    return TP.term_relevance(TP.weekly_topics(counts, top_n=None), counts)
 
 
 def weekly_summary(spark: SparkSession, folder: str, client_factory=M.OfflineClient) -> DataFrame:
@@ -64,6 +65,17 @@ def weekly_digest_build(spark: SparkSession, folder: str, out_dir: str | None =
     return digest
 
 
+def weekly_topics_stored(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Build the weekly digests and read each week's topics back from the stored table."""
+    target = out_dir or new_run_dir(spark, "weekly-digests")
+    weekly_digest_build(spark, folder, target)
+    kind = "array<struct<topic: string, terms: array<string>, weights: array<double>>>"
+    topic = F.explode(F.from_json("topic_model", kind)).alias("t")
+    terms = spark.read.parquet(target).select("week_start", topic).select(
+        "week_start", "t.topic", F.posexplode(F.arrays_zip("t.terms", "t.weights")).alias("place", "w"))
+    return terms.select("week_start", "topic", (F.col("place") + 1).alias("rank"), F.col("w.terms").alias("term"), F.col("w.weights").alias("weight"))
+
+
 def prompt_complete(spark: SparkSession, folder: str, client_factory=M.OfflineClient) -> DataFrame:
     """Labelling prompts of the recorded batches sent through a model client."""
     replies = read_table(spark, folder, "label_replies")
@@ -79,12 +91,7 @@ def prompt_complete(spark: SparkSession, folder: str, client_factory=M.OfflineCl
 def extract_triples(spark: SparkSession, folder: str, out_dir: str | None = None,
                     client_factory=M.OfflineClient) -> DataFrame:
     """Ask for relation triples of each chunk still lacking a reply; store the replies."""
-    pending = X.pending_extraction_chunks(read_table(spark, folder, "articles"),
-                                          read_table(spark, folder, "extraction_replies"))
-    done = M.complete_prompts(M.chunk_prompts(pending), client_factory, M.TRIPLE_SYSTEM) \
-        .withColumn("requested_at", F.current_timestamp()).checkpoint()
-    sinks.append(done, (out_dir or new_run_dir(spark, "extraction-replies")).rstrip("/") + "/replies")
-    return done
+    return extract_pending(spark, folder, (out_dir or new_run_dir(spark, "extraction")).rstrip("/"), client_factory)
 
 
 def extract_concepts(spark: SparkSession, folder: str, client_factory=M.OfflineClient) -> DataFrame:

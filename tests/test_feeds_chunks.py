@@ -46,6 +46,10 @@ def test_chunks_bounded_and_cover_text():
     for piece in text.replace("\n", " ").split():
         assert piece in joined
     assert split_text("") == []
+    # A chunk takes whole pieces, and the next one repeats those that fit the overlap.
+    assert split_text("aa bb cc dd", size=6, overlap=3) == ["aa bb", "bb cc", "cc dd"]
+    # Each separator in turn: blank line, line, space, anywhere.
+    assert split_text("aaaa\n\nbb\ncc dd eeeeeeeee", size=6, overlap=0) == ["aaaa", "bb", "cc dd", "eeeee", "eeee"]
     assert split_text("short text") == ["short text"]
 
 
