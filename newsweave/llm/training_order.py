@@ -108,7 +108,7 @@ def materialise(docs: DataFrame, definition: str, out_dir: str, key: int = 1, le
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, starts, counts = held.value
-        table, p, done = word_bpe.WordTable(own), TaskContext.get().partitionId(), 0
+        table, p, done = word_bpe.word_table(own), TaskContext.get().partitionId(), 0
         for batch in word_bpe.small_batches(batches):
             most, ids = _most_parts(batch.column(1), length), table.encode(batch.column(1).to_pylist())
             rows, parts, grid = _sequences(ids, length)
@@ -130,7 +130,9 @@ def materialise(docs: DataFrame, definition: str, out_dir: str, key: int = 1, le
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, folder = _open_folder(out_dir)
         shard, stream = None, None
-        for batch in batches:  # a task has one shard, in order
+        for batch in batches:
+            if batch.num_rows and batch.column("shard")[0].as_py() != (shard if stream else batch.column("shard")[-1].as_py()):
+                raise RuntimeError("a task got several shards")
             if stream is None:
                 shard = batch.column("shard")[0].as_py()
                 name = f"{folder}/{SHARD_NAME.format(shard)}"

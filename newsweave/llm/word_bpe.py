@@ -1,7 +1,7 @@
 """Encode texts with a word-based BPE tokenizer through tables of distinct words.
 
 Merges never cross white space, so a text's ids are its words' ids in order.
-Each task keeps a table of the distinct words it has met: a word is encoded once
+Each worker keeps a table of the distinct words it has met: a word is encoded once
 when it first appears, and the ids are joined back by position.  Decoding joins
 ids to their pieces.  Texts stay where they were read; nothing is shuffled.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -90,6 +91,12 @@ class WordTable:
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
 
 
+@lru_cache(maxsize=1)
+def word_table(definition: str) -> WordTable:
+    """The table of this Python worker; tasks that run in it one after another share it."""
+    return WordTable(definition)
+
+
 def _with(schema: StructType, name: str, kind) -> StructType:
     return StructType([f for f in schema.fields if f.name != name] + [StructField(name, kind)])
 
@@ -116,7 +123,7 @@ def encode(df: DataFrame, definition: str, text: str = "text", ids: str = "ids")
     held = df.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(held.value)
+        table = word_table(held.value)
         for batch in small_batches(batches):
             yield _put(batch, ids, table.encode(batch.column(text).to_pylist()))
 
