@@ -68,13 +68,16 @@ def balanced_rates(targets: DataFrame, max_copies: int = MAX_COPIES) -> DataFram
 
 
 def _corrections(rungs: pd.DataFrame) -> pd.DataFrame:
-    """Choose documents of falling size whose extra or missing copy closes one source's gap."""
-    gap, chosen = float(rungs["gap"].iloc[0]), []
+    """Choose documents of falling size whose extra or missing copy closes one source's gap.
+
+    A document may stand for both a copy more and one less; it is changed once at most.
+    """
+    gap, chosen = float(rungs["gap"].iloc[0]), {}
     for r in rungs.sort_values(["size", "doc_id"], ascending=False).itertuples():
-        if r.step * gap > 0 and r.size <= abs(gap) + r.size / 2:
-            chosen.append((r.doc_id, r.step))
+        if r.doc_id not in chosen and r.step * gap > 0 and r.size <= abs(gap) + r.size / 2:
+            chosen[r.doc_id] = r.step
             gap -= r.step * r.size
-    return pd.DataFrame(chosen, columns=["doc_id", "step"])
+    return pd.DataFrame(chosen.items(), columns=["doc_id", "step"])
 
 
 def mix(docs: DataFrame, weigh=repeating_weights, max_copies: int = MAX_COPIES, seed: int = 17) -> DataFrame:
@@ -108,10 +111,11 @@ def mix(docs: DataFrame, weigh=repeating_weights, max_copies: int = MAX_COPIES,
              .agg(F.min_by(F.struct("doc_id", "size"), F.struct(uniform("doc_id", seed=seed + 1), "doc_id")).alias("d"))
              .select("source", "step", "d.*"))
     steps = written(rungs.join(gaps.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-                    .drop("_source").groupBy("source").applyInPandas(_corrections, "doc_id long, step long"), "steps")
+                    .drop("_source").groupBy("source").applyInPandas(_corrections, "doc_id long, step long")
+                    .groupBy("doc_id").agg(F.max("step").alias("step")), "steps")
     return (rounded(docs.withColumn("size", word_count(F.col("text"))))
             .join(steps.withColumnRenamed("doc_id", "_doc"), F.col("doc_id") == F.col("_doc"), "left")
-            .withColumn("copies", F.col("copies") + F.coalesce("step", F.lit(0)))
+            .withColumn("copies", F.greatest(F.lit(0), F.least(F.lit(max_copies), F.col("copies") + F.coalesce("step", F.lit(0)))).cast("long"))
             .drop("_doc", "step", "rate"))
 
 

@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -158,6 +159,12 @@ def test_mix_meets_targets(spark):
         assert sum(r.taken for r in own) == pytest.approx(own[0].target, rel=0.02)
 
 
+def test_a_document_is_corrected_once():
+    """Its extra copy overshoots the gap; taking it back must not list it twice."""
+    rungs = pd.DataFrame({"doc_id": [1, 1, 2], "size": [100, 100, 30], "step": [1, -1, -1], "gap": [60.0] * 3})
+    assert mixing._corrections(rungs).values.tolist() == [[1, 1], [2, -1]]
+
+
 def test_languages_by_letters(spark):
     r = random.Random(9)
     langs = {"xa": ["lor", "mir", "tan", "sel"], "xb": ["quu", "zok", "vwa", "jix"]}  # two made-up languages
