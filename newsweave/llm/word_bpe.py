@@ -106,7 +106,7 @@ def _put(batch: pa.RecordBatch, name: str, column: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([batch.column(n) for n in kept] + [column], names=[*kept, name])
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 250) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that the working set of a task stays small."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
