@@ -13,19 +13,14 @@ Everything here is a column expression.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, functions as F
 
+from newsweave.llm.storage import let
+
 PIECE, PER_BLOCK, WIDTHS, ROUNDS = 200, 12, (8, 16, 48, 256), 8
 _CELL = "struct<n:int,x:bigint,k:bigint>"
 
 
-def _let(value: Column, then: Callable[[Column], Column]) -> Column:
-    """``then(value)`` with the value computed once, however often it is used."""
-    return F.element_at(F.transform(F.array(value), then), 1)
-
-
 def digests(text: Column) -> Column:
     """Distinct 64-bit digests of the paragraphs, cut from their start into pieces of PIECE characters; none for null."""
     pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[^\n]{1,%d}" % PIECE), F.lit(0))
@@ -57,13 +52,13 @@ def peel(cells: Column, width: Column) -> Column:
     out = lambda cell, p: F.struct((cell["n"] - p["n"]).alias("n"), cell["x"].bitwiseXOR(p["x"]).alias("x"), cell["k"].bitwiseXOR(p["k"]).alias("k"))
 
     def step(state: Column, _: Column) -> Column:
-        return _let(F.array_distinct(F.filter(state["cells"], single)), lambda free: F.when(F.size(free) == 0, state).otherwise(F.struct(
+        return let(F.array_distinct(F.filter(state["cells"], single)), lambda free: F.when(F.size(free) == 0, state).otherwise(F.struct(
             F.transform(state["cells"], lambda c, i: F.aggregate(F.filter(free, lambda p: _in_cell(p["x"], i, width)), c, out)).alias("cells"),
             F.concat(state["found"], free).alias("found"))))
 
     start = F.struct(cells.alias("cells"), F.array().cast(f"array<{_CELL}>").alias("found"))
     done = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step)
-    return _let(done, lambda s: F.when(F.forall(s["cells"], lambda c: (c["n"] == 0) & (c["k"] == 0)), s["found"]))
+    return let(done, lambda s: F.when(F.forall(s["cells"], lambda c: (c["n"] == 0) & (c["k"] == 0)), s["found"]))
 
 
 def difference(one: Column, other: Column) -> Column:
@@ -81,12 +76,12 @@ def difference(one: Column, other: Column) -> Column:
     def whole(s: Column) -> Column:
         n = F.greatest(F.ceil((F.size(s["a"]) + F.size(s["b"])) / PER_BLOCK), F.lit(1)).cast("long")
         own = lambda side, i: F.filter(s[side], lambda d: F.pmod(F.shiftrightunsigned(d, 3), n) == i)
-        return F.flatten(F.transform(F.sequence(F.lit(0).cast("long"), n - 1), lambda i: _let(
+        return F.flatten(F.transform(F.sequence(F.lit(0).cast("long"), n - 1), lambda i: let(
             F.struct(own("a", i).alias("a"), own("b", i).alias("b")), lambda p: block(p["a"], p["b"]))))
 
-    found = _let(F.struct(one.alias("a"), other.alias("b")), whole)
+    found = let(F.struct(one.alias("a"), other.alias("b")), whole)
     side = lambda cells, n: F.transform(F.filter(cells, lambda c: c["n"] == n), lambda c: c["x"])
-    return _let(found, lambda cells: F.struct(side(cells, 1).alias("removed"), side(cells, -1).alias("added")))
+    return let(found, lambda cells: F.struct(side(cells, 1).alias("removed"), side(cells, -1).alias("added")))
 
 
 def likeness(one: Column, other: Column, changed: Column) -> Column:

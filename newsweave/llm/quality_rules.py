@@ -14,7 +14,7 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, functions as F
 
-from newsweave.llm.storage import uniform, written
+from newsweave.llm.storage import let, uniform, written
 from newsweave.llm.trees import paths, read_trees
 
 TRAINING_ROWS, THRESHOLD = 12_000, 0.3
@@ -25,13 +25,18 @@ def _share(part: Column, whole: Column) -> Column:
     return F.coalesce(part / F.greatest(whole, F.lit(1)), F.lit(0.0)).cast("double")
 
 
-def statistics(text: Column) -> dict[str, Column]:
-    """Statistics of a whole text; a null text counts as empty."""
+def statistics(text: Column) -> Column:
+    """Struct of statistics of a whole text; a null text counts as empty."""
     text = F.coalesce(text, F.lit(""))
-    count = lambda pattern: F.regexp_count(text, F.lit(pattern))
-    chars, words, lines = F.length(text), F.split(F.trim(text), r"\s+"), F.split(text, r"\n+")
-    letters, n_words = F.length(F.regexp_replace(text, r"[^\p{L}]+", "")), F.size(words)
-    return {
+    parts = F.struct(text.alias("text"), F.split(F.trim(text), r"\s+").alias("words"), F.split(text, r"\n+").alias("lines"),
+                     F.length(F.regexp_replace(text, r"[^\p{L}]+", "")).alias("letters"))
+    return let(parts, _measured)
+
+
+def _measured(parts: Column) -> Column:
+    count = lambda pattern: F.regexp_count(parts["text"], F.lit(pattern))
+    chars, letters, n_words, n_lines = F.length(parts["text"]), parts["letters"], F.size(parts["words"]), F.size(parts["lines"])
+    measured = {
         "log_words": F.log1p(n_words.cast("double")),
         "letters": _share(letters, chars),
         "capitals": _share(count(r"\p{Lu}"), letters),
@@ -40,11 +45,12 @@ def statistics(text: Column) -> dict[str, Column]:
         "stops": _share(count(r"[.!?](?=\s|$)"), n_words),
         "exclamations": _share(count("!"), n_words),
         "letters_per_word": _share(letters, n_words),
-        "distinct_words": _share(F.size(F.array_distinct(words)), n_words),
-        "distinct_per_root": _share(F.size(F.array_distinct(words)), F.sqrt(n_words.cast("double"))),
-        "distinct_lines": _share(F.size(F.array_distinct(lines)), F.size(lines)),
-        "words_per_line": _share(n_words, F.size(lines)),
+        "distinct_words": _share(F.size(F.array_distinct(parts["words"])), n_words),
+        "distinct_per_root": _share(F.size(F.array_distinct(parts["words"])), F.sqrt(n_words.cast("double"))),
+        "distinct_lines": _share(F.size(F.array_distinct(parts["lines"])), n_lines),
+        "words_per_line": _share(n_words, n_lines),
     }
+    return F.struct(*(c.alias(n) for n, c in measured.items()))
 
 
 @dataclass
@@ -55,14 +61,14 @@ class RuleModel:
     rules: list[tuple[float, Rule]]
     intercept: float
 
-    def score(self, stats: dict[str, Column]) -> Column:
+    def score(self, stats: Column) -> Column:
         total = F.lit(self.intercept)
         for weight, rule in self.rules:
             total = total + F.when(_holds(rule, self.names, stats), F.lit(weight)).otherwise(0.0)
         return 1 / (1 + F.exp(-total))
 
 
-def _holds(rule: Rule, names: list[str], stats: dict[str, Column]) -> Column:
+def _holds(rule: Rule, names: list[str], stats: Column | dict[str, Column]) -> Column:
     held = F.lit(True)
     for feature, side, bound in rule:
         value = stats[names[feature]]
@@ -79,9 +85,10 @@ def fit(labelled: DataFrame, most_rows: int = TRAINING_ROWS, n_trees: int = 12,
     """
     labelled = labelled.where("label in (0, 1)")
     share = min(1.0, most_rows / max(1, labelled.select("label").count()))
-    names = list(statistics(F.col("text")))
     chosen = labelled.where(uniform("text") < share)
-    rows = written(chosen.select(F.col("label").cast("double").alias("label"), *(c.alias(n) for n, c in statistics(F.col("text")).items())), "training").coalesce(4)
+    measured = chosen.select(F.col("label").cast("double").alias("label"), statistics(F.col("text")).alias("stats"))
+    rows = written(measured, "training").select("label", "stats.*").coalesce(4)
+    names = rows.columns[1:]
     kinds = sorted(r["label"] for r in rows.select("label").distinct().collect())
     if len(kinds) < 2:
         return RuleModel(names, [], (kinds[0] * 2 - 1) * 20.0 if kinds else 0.0)
@@ -103,11 +110,8 @@ def score(df: DataFrame, model: RuleModel, text: str = "text", name: str = "scor
     Null and empty texts get the score of an empty text.  Columns already named so
     are replaced.
     """
-    df = df.drop(name, "predicted")
-    stats = {f"_stat_{n}": c for n, c in statistics(F.col(text)).items()}
-    held = df.withColumns(stats)
-    return (held.withColumn(name, model.score({n: F.col(f"_stat_{n}") for n in model.names}))
-            .withColumn("predicted", (F.col(name) >= threshold).cast("int")).drop(*stats))
+    scored = df.drop(name, "predicted").withColumn(name, let(statistics(F.col(text)), model.score))
+    return scored.withColumn("predicted", (F.col(name) >= threshold).cast("int"))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
