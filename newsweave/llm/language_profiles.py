@@ -18,7 +18,7 @@ from newsweave.llm.storage import uniform
 from newsweave.llm.word_bpe import _put, _with, small_batches
 from newsweave.session import ship_package
 
-PROFILE_LENGTH, TRAINING_ROWS, ORDERS = 600, 20_000, 3
+PROFILE_LENGTH, TRAINING_ROWS, ORDERS, MARGIN = 600, 20_000, 3, 1.6
 UNKNOWN = "und"
 
 
@@ -53,16 +53,40 @@ def ranked_grams(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[order], counts[order]
 
 
+class Nearest:
+    """Distances of texts to profiles, each a share of the largest one possible."""
+
+    def __init__(self, profiles: list[np.ndarray], length: int):
+        self.letters, self.length = Letters(), length
+        self.grams = np.unique(np.concatenate([[-1], *profiles]))
+        self.places = np.full((len(profiles), len(self.grams)), -1)
+        for k, profile in enumerate(profiles):
+            self.places[k, np.searchsorted(self.grams, profile)] = np.arange(len(profile))
+
+    def distances(self, text: str | None) -> np.ndarray:
+        """One distance for each profile; none for a text without a letter."""
+        own = ranked_grams(self.letters.of(text or ""))[0][:self.length]
+        if not len(own):
+            return np.zeros(0)
+        at = np.minimum(np.searchsorted(self.grams, own), len(self.grams) - 1)
+        place = np.where(self.grams[at] == own, self.places[:, at], -1)
+        return np.where(place < 0, self.length, np.abs(place - np.arange(len(own)))).sum(axis=1) / (self.length * len(own))
+
+
+def sample(labelled: DataFrame, most_rows: int = TRAINING_ROWS) -> DataFrame:
+    """About ``most_rows`` rows (text, lang) that have both, chosen by a hash of their text."""
+    labelled = labelled.where("lang is not null and text is not null").select("text", "lang")
+    share = min(1.0, most_rows / max(1, labelled.select("lang").count()))
+    return labelled.where(uniform("text") < share)
+
+
 def learn_profiles(labelled: DataFrame, length: int = PROFILE_LENGTH, most_rows: int = TRAINING_ROWS) -> dict[str, np.ndarray]:
     """Profiles of the languages in ``labelled`` (text, lang).
 
-    About ``most_rows`` rows, chosen by a hash of their text, are read; each adds
-    its n-grams' shares, so long texts do not outweigh short ones.  Rows without a
-    language or a letter add nothing.
+    A ``sample`` is read; each row adds its n-grams' shares, so long texts do not
+    outweigh short ones.  Rows without a language or a letter add nothing.
     """
     ship_package(labelled.sparkSession)
-    labelled = labelled.where("lang is not null and text is not null")
-    share = min(1.0, most_rows / max(1, labelled.select("lang").count()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = Letters()
@@ -77,7 +101,7 @@ def learn_profiles(labelled: DataFrame, length: int = PROFILE_LENGTH, most_rows:
                 weight = np.bincount(where, np.concatenate([w for _, w in found]))
                 yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(grams), pa.string()), "gram": grams, "weight": weight})
 
-    sums = (labelled.where(uniform("text") < share).select("text", "lang").mapInArrow(count, "lang string, gram long, weight double")
+    sums = (sample(labelled, most_rows).mapInArrow(count, "lang string, gram long, weight double")
             .groupBy("lang", "gram").agg(F.round(F.sum("weight"), 6).alias("weight")))
     best = Window.partitionBy("lang").orderBy(F.desc("weight"), "gram")
     rows = sums.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= length).collect()
@@ -87,36 +111,49 @@ def learn_profiles(labelled: DataFrame, length: int = PROFILE_LENGTH, most_rows:
     return profiles
 
 
-def identify(df: DataFrame, profiles: dict[str, np.ndarray], text: str = "text", length: int = PROFILE_LENGTH) -> DataFrame:
+def farthest_known(labelled: DataFrame, profiles: dict[str, np.ndarray], length: int = PROFILE_LENGTH, most_rows: int = TRAINING_ROWS) -> float:
+    """The distance to the nearest profile beyond which a text is in none of the languages.
+
+    It is MARGIN times the distance that all but 1 % of a ``sample`` of labelled texts
+    keep to, so that some wrong labels do not move it.
+    """
+    ship_package(labelled.sparkSession)
+    held = labelled.sparkSession.sparkContext.broadcast(list(profiles.values()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nearest = Nearest(held.value, length)
+        for batch in small_batches(batches):
+            found = [nearest.distances(value) for value in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_pydict({"distance": pa.array([d.min() for d in found if len(d)], pa.float64())})
+
+    usual = sample(labelled, most_rows).mapInArrow(run, "distance double").agg(F.percentile_approx("distance", 0.99)).first()[0]
+    return 1.0 if usual is None else min(1.0, MARGIN * usual)
+
+
+def identify(df: DataFrame, profiles: dict[str, np.ndarray], text: str = "text", length: int = PROFILE_LENGTH, farthest: float = 1.0) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to every row.
 
-    The whole text is read.  Null texts and texts without a letter get ``und`` and
-    score 0; of equally near languages the first by name is taken.  The score is
-    1 - d1 / (d1 + d2) with the distances of the nearest and the second profile,
-    so 0.5 says that two languages fit alike (1 if only one was learned).  Columns
-    already named so are replaced.
+    The whole text is read.  Null texts, texts without a letter and texts that are
+    farther than ``farthest`` from every profile get ``und`` and score 0; of equally
+    near languages the first by name is taken.  The score is 1 - d1 / (d1 + d2)
+    with the distances of the nearest and the second profile, so 0.5 says that two
+    languages fit alike (1 if only one was learned).  Columns already named so are
+    replaced.
     """
     ship_package(df.sparkSession)
     names = sorted(profiles)
     held = df.sparkSession.sparkContext.broadcast([profiles[n] for n in names])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        letters = Letters()
-        grams = np.unique(np.concatenate([[-1], *held.value]))
-        places = np.full((len(held.value), len(grams)), -1)
-        for k, profile in enumerate(held.value):
-            places[k, np.searchsorted(grams, profile)] = np.arange(len(profile))
+        nearest = Nearest(held.value, length)
         for batch in small_batches(batches):
             found, scores = [], []
             for value in batch.column(text).to_pylist():
-                own = ranked_grams(letters.of(value or ""))[0][:length]
-                if not len(own) or not names:
+                out = nearest.distances(value)
+                if not len(out) or out.min() > farthest:
                     found.append(UNKNOWN)
                     scores.append(0.0)
                     continue
-                at = np.minimum(np.searchsorted(grams, own), len(grams) - 1)
-                place = np.where(grams[at] == own, places[:, at], -1)
-                out = np.where(place < 0, length, np.abs(place - np.arange(len(own)))).sum(axis=1)
                 first, second = [*np.sort(out)[:2], np.inf][:2]
                 found.append(names[int(out.argmin())])
                 scores.append(1.0 if np.isinf(second) else float(1 - first / (first + second)) if first + second else 0.5)
