@@ -74,10 +74,14 @@ class Nearest:
 
 
 def sample(labelled: DataFrame, most_rows: int = TRAINING_ROWS) -> DataFrame:
-    """About ``most_rows`` rows (text, lang) that have both, chosen by a hash of their text."""
+    """About ``most_rows`` rows (text, lang) of each language, chosen by a hash of their text.
+
+    Languages with fewer rows are taken whole, so rare ones are learned at any size of
+    the table.  Rows without a text or a language are left out.
+    """
     labelled = labelled.where("lang is not null and text is not null").select("text", "lang")
-    share = min(1.0, most_rows / max(1, labelled.select("lang").count()))
-    return labelled.where(uniform("text") < share)
+    shares = labelled.groupBy("lang").agg((F.lit(most_rows) / F.count("*")).alias("share"))
+    return labelled.join(F.broadcast(shares), "lang").where(uniform("text") < F.col("share")).select("text", "lang")
 
 
 def learn_profiles(labelled: DataFrame, length: int = PROFILE_LENGTH, most_rows: int = TRAINING_ROWS) -> dict[str, np.ndarray]:

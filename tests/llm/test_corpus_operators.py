@@ -175,6 +175,15 @@ def test_languages_by_letters(spark):
     assert [r.lang_pred for r in found] == ["xa", "xb", "und", "und", "und"] and all(0 <= r.score <= 1 for r in found)
 
 
+def test_rare_languages_are_learned_whole(spark):
+    """Two made-up languages, one with 3 of 3,003 rows; a sample of 30 rows each has all of them."""
+    texts = [f"lor mir {'tan' * (i % 7)} {'sel' * (i // 7)}" for i in range(3000)] + ["quu zok", "vwa jix", "zok jix"]
+    labelled = documents(spark, texts, lang=["xa"] * 3000 + ["xb"] * 3)
+    drawn = [r.lang for r in language_profiles.sample(labelled, 30).collect()]
+    assert drawn.count("xb") == 3 and 10 <= drawn.count("xa") <= 60
+    assert sorted(language_profiles.learn_profiles(labelled, most_rows=30)) == ["xa", "xb"]
+
+
 def test_quality_rules_tell_noise_from_prose(spark):
     r = random.Random(10)
     good = [prose(r, 80) for _ in range(120)]
