@@ -76,18 +76,17 @@ class Block:
         self.ends = np.cumsum(self.sizes)
         self.data = np.frombuffer(pa.decompress(data.as_buffer(), int(self.sizes.sum()), "zstd"), np.uint8)
 
-    def _starts(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where strings of ``width`` bytes start, and each one's document."""
-        counts = np.maximum(self.sizes - width + 1, 0)
-        of = np.repeat(np.arange(len(counts)), counts)
-        return np.arange(len(of)) - (np.cumsum(counts) - counts)[of] + (self.ends - self.sizes)[of], of
-
-    def samples(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Positions in the cover, their digests and documents."""
-        at, of = self._starts(width - PERIOD + 1)
-        taken = np.isin(np.arange(PERIOD), COVER)[(at - (self.ends - self.sizes)[of]) % PERIOD]
-        at, of = at[taken], of[taken]
-        return at, digests(self.data, at, width - PERIOD + 1), of
+    def _positions(self, width: int, pattern: np.ndarray) -> np.ndarray:
+        """Where strings of ``width`` bytes start, taking of each document the positions that the repeated pattern marks."""
+        marks = np.resize(pattern, int(self.sizes.max(initial=0)))
+        none = np.zeros(width, bool)
+        parts = [part for n in self.sizes.tolist() for part in (marks[:max(n - width + 1, 0)], none[:min(n, width - 1)])]
+        return np.flatnonzero(np.concatenate(parts)) if parts else np.zeros(0, np.int64)
+
+    def samples(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Positions in the cover, and the digests of their strings."""
+        at = self._positions(width - PERIOD + 1, np.isin(np.arange(PERIOD), COVER))
+        return at, digests(self.data, at, width - PERIOD + 1)
 
     def suspects(self, width: int, elsewhere: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Positions whose strings may repeat, their digests and documents.
@@ -95,18 +94,24 @@ class Block:
         ``elsewhere`` tells for each distinct digest of a sample, in order, whether
         another block has it too.
         """
-        at, found, of = self.samples(width)
-        order = np.argsort(found, kind="stable")
-        edges = _edges(found[order])
-        runs = np.diff(edges)
-        several = of[order][edges[:-1]] != of[order][edges[1:] - 1]  # positions ascend within a run, and so do documents
+        at, found = self.samples(width)
+        order = np.sort(found)
+        edges = _edges(order)
+        repeated = order[edges[:-1]][elsewhere | (np.diff(edges) > 1)]
         marked = np.zeros(len(self.data) + PERIOD + 1, np.int32)
-        marked[at[order[np.repeat(elsewhere | several, runs)]] + 1] = 1
-        before = np.cumsum(marked)
-        at, of = self._starts(width)
-        taken = before[at + PERIOD] > before[at]
-        at, of = at[taken], of[taken]
-        return at, digests(self.data, at, width), of
+        marked[at[_among(found, repeated)] + 1] = 1
+        before = np.cumsum(marked, dtype=np.int32)
+        at = self._positions(width, np.ones(1, bool))
+        at = at[before[at + PERIOD] > before[at]]
+        return at, digests(self.data, at, width), np.searchsorted(self.ends, at, side="right")
+
+
+def _among(found: np.ndarray, some: np.ndarray) -> np.ndarray:
+    """Which digests are among ``some``; at most a few others pass too."""
+    low = (1 << 23) - 1
+    table = np.zeros(low + 1, bool)
+    table[some & found.dtype.type(low)] = True
+    return table[found & found.dtype.type(low)]
 
 
 def _distinct(found: np.ndarray, ids: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -143,7 +148,7 @@ def _in_several(table: pa.Table) -> pa.Table:
     """For each sample of a bucket, whether it came from more than one block."""
     keys, sizes = _joined(table["found"], np.uint32)
     order = np.sort(keys)
-    return _answered(table, np.isin(keys, order[1:][order[1:] == order[:-1]]), sizes)
+    return _answered(table, _among(keys, order[1:][order[1:] == order[:-1]]), sizes)
 
 
 def _in_earlier(table: pa.Table) -> pa.Table:
@@ -205,7 +210,8 @@ def without_repeats(docs: DataFrame, width: int = WIDTH, block_bytes: int = BLOC
 
     def send_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block, _ in _blocks(batches):
-            found = np.unique(block.samples(width)[1])
+            found = np.sort(block.samples(width)[1])
+            found = found[_edges(found)[:-1]]
             bucket = bucket_of(found, buckets)
             edges = _edges(bucket)
             yield pa.RecordBatch.from_pydict({"block": pa.repeat(number, len(edges) - 1), "bucket": pa.array(bucket[edges[:-1]].astype(np.int32)),
