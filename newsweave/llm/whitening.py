@@ -24,7 +24,8 @@ from newsweave.llm.vectors import sound
 from newsweave.llm.word_bpe import small_batches
 from newsweave.session import ship_package
 
-COMPONENTS, INNER, SPARE, OUTER = 16, 4, 4, 60
+#: MINRES steps for each correction, vectors beyond the wanted ones at the start, outer steps at most, and when to start anew from the best vectors.
+COMPONENTS, INNER, SPARE, OUTER, LARGEST_BASIS = 16, 4, 4, 60, 4
 EXACT = 8 * np.finfo(float).eps
 
 
@@ -110,7 +111,7 @@ def leading(product: Callable[[np.ndarray], np.ndarray], dimension: int, wanted:
             return v - own * (own * v).sum(axis=0)
 
         better = minres(lambda v: beside(product(v) - shift * v), -beside(rest[:, still]), INNER)
-        if basis.shape[1] + better.shape[1] > max(4 * wanted, wanted + 2 * SPARE) and basis.shape[1] > wanted + SPARE:
+        if min(basis.shape[1] + better.shape[1], dimension) > LARGEST_BASIS * wanted and basis.shape[1] > wanted + SPARE:
             basis, image = found[:, :wanted + SPARE], mapped[:, :wanted + SPARE]
         better = better / np.maximum(np.linalg.norm(better, axis=0), np.finfo(float).tiny)
         for _ in range(2):
