@@ -1,7 +1,7 @@
 """Cut out long byte strings that an earlier document already holds.
 
-All suffixes of the corpus are compared by their first bytes, one bucket of suffixes
-at a time, so that no task sorts more than a bucket.  Most suffixes never travel:
+All suffixes of the corpus are compared by their first bytes.  A task sorts one bucket
+of suffixes, and only one of PASSES lots of buckets is on disk at a time.  Most suffixes never travel:
 positions of a difference cover are compared first.  Modulo the cover's period, any
 two positions lie at the same distance before two cover positions, so two equal
 strings of 50 bytes always hold equal shorter strings at cover positions.  Only
@@ -16,6 +16,7 @@ block.  Buckets answer with one bit for each entry.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from newsweave.session import ship_package
 WIDTH = 50
 #: Every difference modulo 21 is one between two of these numbers.
 PERIOD, COVER = 21, (0, 1, 4, 14, 16)
-BLOCK_BYTES, BUCKET_ENTRIES, SLICE = 1 << 20, 1 << 20, 1 << 20
+BLOCK_BYTES, BUCKET_ENTRIES, SLICE, PASSES = 1 << 20, 1 << 20, 1 << 20, 3
 LAST_ID = (1 << 63) - 1
 
 
@@ -217,9 +218,11 @@ def without_repeats(docs: DataFrame, width: int = WIDTH, block_bytes: int = BLOC
             yield pa.RecordBatch.from_pydict({"block": pa.repeat(number, len(edges) - 1), "bucket": pa.array(bucket[edges[:-1]].astype(np.int32)),
                                               "found": _binary(found.astype(np.uint32), edges)})
 
-    def send_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send_suffixes(batches: Iterator[pa.RecordBatch], lot: int) -> Iterator[pa.RecordBatch]:
         for number, block, answers in _blocks(batches):
             _, found, of = block.suspects(width, answers("cover"))
+            own = bucket_of(found, buckets) % np.uint64(PASSES) == lot
+            found, of = found[own], of[own]
             found, ids, _, _ = _distinct(found, block.ids[of], buckets)
             bucket = bucket_of(found, buckets)
             edges = _edges(bucket)
@@ -258,11 +261,13 @@ def without_repeats(docs: DataFrame, width: int = WIDTH, block_bytes: int = BLOC
         return df.groupBy("block").agg(F.collect_list(F.struct("bucket", "n", "bits")).alias(name))
 
     samples = blocks.mapInArrow(send_samples, "block long, bucket int, found binary")
-    cover = written(samples.groupBy("bucket").applyInArrow(_in_several, answer), "cover")
+    cover = written(samples.groupBy("bucket").applyInArrow(_in_several, answer), "cover", free=True)
     marked = blocks.join(answers(cover, "cover"), "block", "left")
-    suffixes = marked.mapInArrow(send_suffixes, "block long, bucket int, found binary, ids array<long>, runs array<int>")
-    earlier = written(suffixes.groupBy("bucket").applyInArrow(_in_earlier, answer), "suffixes")
-    return marked.join(answers(earlier, "suffixes"), "block", "left").mapInArrow(
+    earlier = []
+    for lot in range(min(PASSES, buckets)):
+        suffixes = marked.mapInArrow(lambda batches, lot=lot: send_suffixes(batches, lot), "block long, bucket int, found binary, ids array<long>, runs array<int>")
+        earlier.append(written(suffixes.groupBy("bucket").applyInArrow(_in_earlier, answer), "suffixes", free=True))
+    return marked.join(answers(reduce(DataFrame.unionByName, earlier), "suffixes"), "block", "left").mapInArrow(
         cut, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
 
 
