@@ -72,7 +72,7 @@ class Page(HTMLParser):
             values = dict(attrs)
             named = " ".join(values.get(n) or "" for n in ("class", "id", "role"))
             label = values.get("data-label")
-            node = Node(tag, [t.lower() for t in TOKEN.findall(named)], self.open[-1], int(label) if label else self.open[-1].label, self.read)
+            node = Node(tag, [t.lower() for t in TOKEN.findall(named)], self.open[-1], int(label) if label in ("0", "1") else self.open[-1].label, self.read)
             self.open[-1].parts.append(node)
             self.nodes.append(node)
             self.open.append(node)

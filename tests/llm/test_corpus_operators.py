@@ -198,6 +198,7 @@ def test_quality_rules_tell_noise_from_prose(spark):
 PAGES = {
     '<body><nav><a href="/">Home</a></nav><main><h1>Head</h1><p>Fish &amp;  chips,\n are <b>go</b>od food for all.<p>Second one.</main><footer>&copy; us</footer></body>': "Head Fish & chips, are good food for all. Second one.",
     '<div class="sidebar"><ul><li><a href="a">One</a><li><a href="b">Two</a></ul></div><div class="post-content"><p>A story about a river, told at length.</p><div class="ad">Buy now</div><p>It ends well.</p></div><div class="comments"><p>Nice story!</p></div>': "A story about a river, told at length. It ends well.",
+    '<article><p>The market sells fruit at these prices today.</p><table><tr><td data-label="Price">Two coins</td></tr></table></article>': "The market sells fruit at these prices today. Two coins",
     "": "", None: "", "<script>var a = '<p>x</p>'</script>": "",
 }
 
