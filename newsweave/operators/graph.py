@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from newsweave.operators.paths import shortest_path_sums
 from newsweave.session import work_dir
+from newsweave.sources.sinks import materialize
 
 W = "week_start"
 
@@ -334,27 +335,26 @@ def label_propagation(edges: DataFrame) -> DataFrame:
     communities from 1 by smallest member.
     """
     _ready(edges)
-    adj = adjacency(edges).checkpoint()
-    labels = graph_nodes(edges).withColumn("label", F.col("node")).checkpoint()
+    adj = materialize(adjacency(edges), "arcs")
+    labels = materialize(graph_nodes(edges).withColumn("label", F.col("node")), "labels")
     turn = 0
     while True:
         votes = (adj.join(labels.withColumnRenamed("node", "v"), [W, "v"])
                  .groupBy(W, F.col("u").alias("node"), "label").agg(F.count(F.lit(1)).alias("c")))
         own = labels.withColumnRenamed("label", "own")
-        wanted = (votes.join(own, [W, "node"]).groupBy(W, "node")
+        wanted = materialize(votes.join(own, [W, "node"]).groupBy(W, "node")
                   .agg(F.min(F.struct((-F.col("c")).alias("neg"), F.col("label"))).alias("best"),
                        F.coalesce(F.max(F.when(F.col("label") == F.col("own"), F.col("c"))), F.lit(0)).alias("now"))
                   .where(-F.col("best.neg") > F.col("now"))
-                  .select(W, "node", F.col("best.label").alias("wanted"), F.struct(F.xxhash64("node", F.lit(turn)), "node").alias("h"))
-                  .checkpoint())
+                  .select(W, "node", F.col("best.label").alias("wanted"), F.struct(F.xxhash64("node", F.lit(turn)), "node").alias("h")), "wanted")
         if wanted.isEmpty():
             break
         rivals = (adj.join(wanted.select(W, F.col("node").alias("v"), "h"), [W, "v"])
                   .groupBy(W, F.col("u").alias("node")).agg(F.max("h").alias("rival")))
         changed = (wanted.join(rivals, [W, "node"], "left")
                    .where(F.col("rival").isNull() | (F.col("h") > F.col("rival"))).select(W, "node", "wanted"))
-        labels = (labels.join(changed, [W, "node"], "left")
-                  .select(W, "node", F.coalesce("wanted", "label").alias("label")).checkpoint())
+        labels = materialize(labels.join(changed, [W, "node"], "left")
+                             .select(W, "node", F.coalesce("wanted", "label").alias("label")), "labels")
         turn += 1
     firsts = labels.groupBy(W, "label").agg(F.min("node").alias("first"))
     numbered = firsts.withColumn("group", F.row_number().over(

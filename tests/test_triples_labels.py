@@ -45,10 +45,11 @@ def test_reply_triples_tolerates_fences_and_rejects_bad_json(spark):
 
 def test_label_reply_lines(spark):
     # A made-up model reply with a preamble, a skipped line and a stray label.
-    rows = [(1, dt.datetime(2024, 1, 1), [5, 6, 7], "Sure:\n1. Economy\n3. Weather\n1) Sports\n2-  **politics** \n4 - Sports")]
+    rows = [(1, dt.datetime(2024, 1, 1), [5, 6, 7], "Sure:\n1. Economy\n3. Weather\n1) Sports\n2-  **politics** \n4 - Sports\n5.Sports\n6 Sports\n7.")]
     df = spark.createDataFrame(rows, "batch_id long, requested_at timestamp, article_ids array<long>, reply string")
     got = {r.line_no: (r.article_id, r.label_raw, r.label) for r in L.label_reply_parse(df).collect()}
-    assert got == {1: (5, "Economy", "Economy"), 2: (6, "**politics**", "Politics"), 3: (7, "Weather", "Faits divers")}
+    assert got == {1: (5, "Economy", "Economy"), 2: (6, "**politics**", "Politics"), 3: (7, "Weather", "Faits divers"),
+                   4: (None, "Sports", "Sports"), 5: (None, "Sports", "Sports")}
 
 
 def test_pending_labels_only_touch_null_categories(spark):
