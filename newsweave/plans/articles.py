@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsweave.operators import articles as ops
+from newsweave.operators import categories, key_sentences, stories
 from newsweave.sources.tables import read_table
 
 
@@ -49,3 +50,18 @@ def article_clean_text(spark: SparkSession, folder: str, publisher: str = "") ->
 def week_corpus_packs(spark: SparkSession, folder: str, max_chars: int = 50000) -> DataFrame:
     """Each week's article bodies in length-bounded packs."""
     return ops.week_corpus_packs(read_table(spark, folder, "articles"), max_chars)
+
+
+def story_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The story that each article belongs to, by matching headlines."""
+    return stories.story_groups(read_table(spark, folder, "articles"))
+
+
+def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Categories learned from labelled articles, for pending and withheld ones."""
+    return categories.category_classifier(read_table(spark, folder, "articles"))
+
+
+def weekly_key_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten sentences per week that cover its most widely used words."""
+    return key_sentences.key_sentences(read_table(spark, folder, "articles"))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsweave.operators import feeds as FD
+from newsweave.operators.ordering import ordinal
 from newsweave.session import new_run_dir
 from newsweave.sources import sinks
-from newsweave.sources.feeds import feed_entries
-from newsweave.sources.tables import read_table, table_path
+from newsweave.sources.feeds import feed_entries, poll_feeds, replaying_fetcher
+from newsweave.sources.tables import read_stored, read_table, table_path
 from newsweave.streaming import ingest as S
 
 
@@ -17,6 +18,24 @@ def _entries(spark: SparkSession, folder: str) -> DataFrame:
     return feed_entries(read_table(spark, folder, "feed_fetches")).checkpoint()
 
 
+def feed_fetch(spark: SparkSession, folder: str, out_dir: str | None = None, fetcher=None) -> DataFrame:
+    """Poll every listed feed and store the responses as a table like ``feed_fetches``.
+
+    ``fetcher`` takes a table of URLs and returns each one's answer (see
+    ``live_fetcher``); by default the recorded fetches are replayed.  Ids continue
+    after the recorded and stored ones, so the stored responses can be published next.
+    """
+    recorded, target = read_table(spark, folder, "feed_fetches"), (out_dir or new_run_dir(spark, "feed-fetch")).rstrip("/")
+    answers = sinks.materialize(poll_feeds(read_table(spark, folder, "feed_sources"), fetcher or replaying_fetcher(recorded)), "answers")
+    before = read_stored(spark, f"{target}/feed_fetches.parquet")
+    known = recorded.select("fetch_id") if before is None else recorded.select("fetch_id").unionByName(before.select("fetch_id"))
+    last = known.agg(F.coalesce(F.max("fetch_id"), F.lit(0)).alias("last")).first()["last"]
+    numbered = ordinal(answers, [F.col("feed_id")]).withColumn("fetch_id", F.col("ordinal") + last + 1)
+    sinks.append(numbered.select("fetch_id", "feed_id", "url", F.current_timestamp().alias("fetched_at"), "http_status", "content_type", "body", "error"),
+                 f"{target}/feed_fetches.parquet")
+    return answers
+
+
 def feed_status_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per fetch: whether the feed yielded entries and how many."""
     return FD.feed_status(_entries(spark, folder))

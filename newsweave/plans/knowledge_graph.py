@@ -37,12 +37,17 @@ def weekly_edges(spark: SparkSession, folder: str, merge: str = "last",
     ``new_replies`` (same columns as ``extraction_replies``) are added to the
     stored ones, e.g. the replies of a run that extracted pending chunks.
     """
-    work_dir(spark)
     replies = read_table(spark, folder, "extraction_replies").select(
         "reply_id", "article_id", "chunk_no", "requested_at", "reply")
     if new_replies is not None:
         replies = replies.unionByName(new_replies.select(*replies.columns))
-    triples = T.clean_triples(T.reply_triples(replies), read_table(spark, folder, "articles"))
+    return edges_between(read_table(spark, folder, "articles"), replies, merge, cumulative)
+
+
+def edges_between(articles: DataFrame, replies: DataFrame, merge: str = "last", cumulative: bool = False) -> DataFrame:
+    """The checkpointed weekly edges that ``replies`` state about ``articles``."""
+    work_dir(articles.sparkSession)
+    triples = T.clean_triples(T.reply_triples(replies), articles)
     if cumulative:
         triples = cumulative_triples(triples)
     triples = triples.checkpoint()

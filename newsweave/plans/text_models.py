@@ -52,17 +52,20 @@ def weekly_summary(spark: SparkSession, folder: str, client_factory=M.OfflineCli
 def weekly_digest_build(spark: SparkSession, folder: str, out_dir: str | None = None,
                         client_factory=M.OfflineClient) -> DataFrame:
     """One digest per week: summary and five-topic model, stored per week."""
-    articles = read_table(spark, folder, "articles")
+    digest = weekly_digests(read_table(spark, folder, "articles"), client_factory)
+    sinks.replace_weeks(digest.withColumn("topic_model", F.to_json("topic_model")), out_dir or new_run_dir(spark, "weekly-digests"))
+    return digest
+
+
+def weekly_digests(articles: DataFrame, client_factory=M.OfflineClient) -> DataFrame:
+    """The checkpointed digest of every week that ``articles`` fall into."""
     summaries = M.summarize_rounds(A.week_corpus_packs(articles), client_factory)
     models = TP.topic_models(TP.weekly_topics(TP.topic_inputs(articles)))
     weeks = A.article_weeks(articles).select("week_start").distinct()
-    digest = (weeks.join(summaries, "week_start", "left").join(models, "week_start", "left")
-              .select("week_start", F.date_add("week_start", 6).alias("week_end"),
-                      F.coalesce("summary_text", F.lit("")).alias("summary_text"), "topic_model",
-                      F.current_timestamp().alias("created_at"))).checkpoint()
-    stored = digest.withColumn("topic_model", F.to_json("topic_model"))
-    sinks.replace_weeks(stored, out_dir or new_run_dir(spark, "weekly-digests"))
-    return digest
+    return (weeks.join(summaries, "week_start", "left").join(models, "week_start", "left")
+            .select("week_start", F.date_add("week_start", 6).alias("week_end"),
+                    F.coalesce("summary_text", F.lit("")).alias("summary_text"), "topic_model",
+                    F.current_timestamp().alias("created_at"))).checkpoint()
 
 
 def weekly_topics_stored(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

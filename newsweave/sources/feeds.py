@@ -10,9 +10,11 @@ row with ``entry_no`` NULL when it has no entry or is not a well-formed RSS
 from __future__ import annotations
 
 import xml.etree.ElementTree as ET
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from newsweave.session import ship_package
 
@@ -107,31 +109,56 @@ def feed_entries(fetches: DataFrame) -> DataFrame:
     return cols.mapInPandas(_parse_batches, ENTRY_SCHEMA)
 
 
-FETCH_SCHEMA = "url string, fetched_at timestamp, http_status int, body string, error string"
+ANSWER_SCHEMA = "url string, http_status int, content_type string, body string, error string"
 
 
-def fetch_feeds(urls: DataFrame, fetcher_factory) -> DataFrame:
-    """Fetch every feed URL with an injected fetcher, one fetcher per task.
+def live_fetcher(client_factory: Callable[[], object]) -> Callable[[DataFrame], DataFrame]:
+    """A fetcher that asks a client, made once per task, for each URL.
 
-    ``fetcher_factory()`` returns an object with ``get(url) -> (status, body)``.
-    A failing feed yields its error and a NULL body; the others go on.
+    ``client_factory()`` returns an object with ``get(url) -> (status, content_type,
+    body)``.  A failing URL yields its error; the others go on.
     """
-    import datetime
 
     def run(batches):
-        fetcher = fetcher_factory()
+        client = client_factory()
         for pdf in batches:
             rows = []
             for url in pdf["url"]:
-                now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
                 try:
-                    status, body = fetcher.get(url)
-                    rows.append((url, now, status, body, None))
+                    rows.append((url, *client.get(url), None))
                 except Exception as exc:
-                    rows.append((url, now, None, None, f"{type(exc).__name__}: {exc}"))
-            out = pd.DataFrame(rows, columns=["url", "fetched_at", "http_status", "body", "error"])
+                    rows.append((url, None, None, None, f"{type(exc).__name__}: {exc}"))
+            out = pd.DataFrame(rows, columns=["url", "http_status", "content_type", "body", "error"])
             out["http_status"] = out["http_status"].astype("Int32")
             yield out
 
-    ship_package(urls.sparkSession)
-    return urls.select("url").mapInPandas(run, FETCH_SCHEMA)
+    def fetch(urls: DataFrame) -> DataFrame:
+        ship_package(urls.sparkSession)
+        return urls.select("url").mapInPandas(run, ANSWER_SCHEMA)
+
+    return fetch
+
+
+def replaying_fetcher(fetches: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A fetcher that answers with the latest recorded response of exactly the same URL.
+
+    A recorded error counts as a failure, and so does a URL without any record.  Only
+    (url, time, id) are compared for all records; bodies are read for the latest ones.
+    """
+
+    def fetch(urls: DataFrame) -> DataFrame:
+        latest = (fetches.join(urls.select("url").distinct(), "url", "left_semi").groupBy("url")
+                  .agg(F.max(F.struct("fetched_at", "fetch_id")).alias("last")).select("last.fetch_id"))
+        found = fetches.join(latest, "fetch_id", "left_semi").select(
+            "url", *(F.when(F.col("error").isNull(), F.col(c)).alias(c) for c in ("http_status", "content_type", "body")), "error", F.lit(True).alias("recorded"))
+        error = F.when(F.col("recorded").isNull(), F.lit("not recorded")).otherwise(F.col("error"))
+        return urls.select("url").join(found, "url", "left").withColumn("error", error).drop("recorded")
+
+    return fetch
+
+
+def poll_feeds(sources: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The response or error of every feed of ``sources`` (feed_id, url); each URL is fetched once."""
+    answers = fetch(sources.select("url").distinct())
+    return sources.select("feed_id", "url").join(answers, "url", "left").select(
+        "feed_id", "url", "http_status", "content_type", "body", "error")

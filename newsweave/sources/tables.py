@@ -28,3 +28,11 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
         if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)

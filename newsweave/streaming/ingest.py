@@ -10,12 +10,11 @@ nothing.  Progress is kept in the checkpoint folder.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsweave.operators import feeds as FD
+from newsweave.sources.tables import exists
 
 MESSAGE_SCHEMA = ("key binary, value binary, topic string, partition int, offset long, "
                   "timestamp timestamp, timestampType int")
@@ -45,16 +44,9 @@ def read_topic(spark: SparkSession, source: str, servers: str | None = None,
     return reader.parquet(source)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def ensure_table(spark: SparkSession, path: str, schema: str) -> None:
     """Create an empty Parquet table at ``path`` if none exists."""
-    if not _exists(spark, path):
+    if not exists(spark, path):
         spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
 
@@ -96,12 +88,3 @@ def ingest_stream(spark: SparkSession, messages: DataFrame, stored: DataFrame, o
               .option("checkpointLocation", f"{out}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def has_files(path: str) -> bool:
-    p = local_path(path)
-    return os.path.isdir(p) and any(n.endswith(".parquet") for n in os.listdir(p))
