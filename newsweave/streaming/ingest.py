@@ -5,7 +5,8 @@ the same columns) -> ``foreachBatch``: decode, quarantine rejects with their
 reason, deduplicate within the batch and against stored keys, append.  The
 target table is the deduplication state, so late articles are accepted and
 nothing expires; a replay after a restart finds its keys stored and adds
-nothing.  Progress is kept in the checkpoint folder.
+nothing.  A batch is compared only with stored articles of the weeks that it writes
+about.  Progress is kept in the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsweave.functions.dates import week_start
 from newsweave.operators import feeds as FD
 from newsweave.sources.tables import exists
+from newsweave.sources.weekly_tables import of_weeks
 
 MESSAGE_SCHEMA = ("key binary, value binary, topic string, partition int, offset long, "
                   "timestamp timestamp, timestampType int")
@@ -63,9 +66,12 @@ def process_batch(batch: DataFrame, stored: DataFrame, articles_path: str, rejec
                .join(seen_rejects, ["topic", "partition", "offset"], "left_anti"))
     rejects.write.mode("append").parquet(rejects_path)
     appended = spark.read.schema(ARTICLE_SCHEMA).parquet(articles_path)
-    existing = stored.select("title", "published_date").unionByName(appended.select("title", "published_date"))
+    valid = classified.filter(F.col("reason").isNull())
+    # Equal keys have equal dates, so only the weeks that the batch writes about can hold them.
+    weeks = [r[0] for r in valid.select(week_start(F.col("published_date"))).distinct().collect()]
+    existing = of_weeks(stored.select("title", "published_date"), weeks).unionByName(of_weeks(appended.select("title", "published_date"), weeks))
     order = [F.col("timestamp"), F.col("partition"), F.col("offset")]
-    fresh = FD.new_articles(classified.filter(F.col("reason").isNull()), existing, order, quote_escape)
+    fresh = FD.new_articles(valid, existing, order, quote_escape)
     fresh.write.mode("append").parquet(articles_path)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from newsweave.operators.categories import category_classifier, predicted_categories
 from newsweave.operators.key_sentences import key_sentences
+from newsweave.operators.phrases import name_phrases
 from newsweave.operators.stories import story_groups
 
 WEEK = dt.datetime(2024, 1, 1)
@@ -85,3 +86,14 @@ def test_key_sentences_match_a_plain_search(spark):
             covered |= ws
             expected.setdefault(week, []).append((-i, s, gain))
     assert found == expected
+
+
+def test_planted_names_are_found_in_lower_case(spark):
+    # Made-up words; the names' words also occur in other names.
+    r = random.Random(4)
+    words, names = [f"{a}{b}" for a in "bcdfg" for b in "aeiou"], ["zinka bank", "moro bank", "port lumo harbour"]
+    texts = [" ".join(r.choice(words) if r.random() < 0.9 else r.choice(names) for _ in range(60)) for _ in range(80)]
+    found = {x.phrase: x.n_articles for x in name_phrases(spark.createDataFrame([*enumerate(texts), (99, None), (98, "zinka, bank")], "id long, content string")).collect()}
+    assert found == {n: sum(f" {n} " in f" {t} " for t in texts) for n in names}
+    title_case = spark.createDataFrame([*enumerate(t.title() for t in texts)], "id long, content string")
+    assert {x.phrase: x.n_articles for x in name_phrases(title_case).collect()} == found
