@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsweave.operators import articles as ops
-from newsweave.operators import categories, key_sentences, stories
+from newsweave.operators import categories, key_sentences, phrases, stories
 from newsweave.sources.tables import read_table
 
 
@@ -65,3 +65,8 @@ def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def weekly_key_sentences(spark: SparkSession, folder: str) -> DataFrame:
     """Ten sentences per week that cover its most widely used words."""
     return key_sentences.key_sentences(read_table(spark, folder, "articles"))
+
+
+def name_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Fixed names of two or more words, learned from the articles alone."""
+    return phrases.name_phrases(read_table(spark, folder, "articles"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsweave.operators import evidence
 from newsweave.operators import graph as G
 from newsweave.operators import graph_report as R
 from newsweave.operators import triples as T
@@ -55,6 +56,15 @@ def edges_between(articles: DataFrame, replies: DataFrame, merge: str = "last",
     return T.weekly_graph_edges(merged, merge).checkpoint()
 
 
+def edge_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """The articles behind each edge of the weekly graphs, and the relations that they state."""
+    work_dir(spark)
+    articles = read_table(spark, folder, "articles")
+    triples = T.clean_triples(T.reply_triples(read_table(spark, folder, "extraction_replies")), articles).checkpoint()
+    edges = T.weekly_graph_edges(T.merged_edges(triples, T.proximity_edges(triples)))
+    return evidence.edge_evidence(edges, triples, articles)
+
+
 def graph_size_density(spark: SparkSession, folder: str) -> DataFrame:
     """Node count, edge count and density per week."""
     return G.size_density(weekly_edges(spark, folder))
