@@ -35,7 +35,7 @@ def format_preferences(turns: DataFrame) -> DataFrame:
     equal sides are all prompt.  Rows without a side or pair are left out.
     """
     turns = turns.where("pair_id is not null and chosen is not null").select("pair_id", "chosen", "turn", "role", "text")
-    own = F.xxhash64("role", "text").cast("decimal(38,0)")
+    own = F.xxhash64("role", "text", F.isnull("role")).cast("decimal(38,0)")
     side = lambda s: F.struct(*(F.sum(F.when(F.col("chosen") == s, v)) for v in (own, F.lit(1))))
     at = F.coalesce(F.col("turn").cast("long"), F.lit(LAST))
     apart = (turns.groupBy("pair_id", at.alias("at")).agg(side(True).alias("one"), side(False).alias("other"))

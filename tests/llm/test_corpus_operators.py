@@ -97,6 +97,15 @@ def test_shards_hold_every_sequence_in_slot_order(spark, definition, tmp_path):
             assert read[row.slot - 5].tolist() == own + [training_order.END_ID] * (16 - len(own))
 
 
+def test_a_missing_role_is_not_a_missing_text(spark):
+    """Made-up turns that differ only in which field is null stay apart; repeated ones stay together."""
+    turns = [(1, True, 0, None, "x"), (1, False, 0, "x", None), (2, True, 0, "user", "a"), (2, True, 0, "user", "a"), (2, False, 0, "user", "a")]
+    rows = spark.createDataFrame(turns, "pair_id long, chosen boolean, turn long, role string, text string").withColumn("part", F.lit("clash"))
+    found = sorted((r.pair_id, r.part) for r in preferences.format_preferences(rows).collect())
+    assert found == [(1, "chosen"), (1, "rejected"), (2, "chosen"), (2, "chosen"), (2, "rejected")]
+    assert preferences.format_preferences(rows.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("total", [1, 2, 3, 17, 1000])
 def test_permutation_meets_every_slot(total):
     assert sorted(training_order.permuted(np.arange(total), total, key=9)) == list(range(total))
