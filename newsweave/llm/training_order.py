@@ -104,13 +104,14 @@ def materialise(docs: DataFrame, definition: str, out_dir: str, key: int = 1, le
     starts = dict(zip([r.partition for r in counted], np.cumsum([0, *(r.n for r in counted)]).tolist()))
     total = sum(r.n for r in counted)
     n_shards = max(1, -(-sum(r.size for r in counted) // shard_bytes))
-    held = spark.sparkContext.broadcast((definition, starts, {r.partition: r.n for r in counted}))
+    words = word_bpe.word_table(docs, definition)
+    held = spark.sparkContext.broadcast((definition, words, starts, {r.partition: r.n for r in counted}))
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, starts, counts = held.value
-        table, p, done = word_bpe.word_table(own), TaskContext.get().partitionId(), 0
-        for batch in word_bpe.small_batches(batches):
-            most, ids = _most_parts(batch.column(1), length), table.encode(batch.column(1).to_pylist())
+        own, words, starts, counts = held.value
+        encoder, p, done = word_bpe.word_encoder(own), TaskContext.get().partitionId(), 0
+        for batch in word_bpe.sized_batches(batches, "text"):
+            most, ids = _most_parts(batch.column(1), length), word_bpe.join_ids(batch.column(1), words, encoder)
             rows, parts, grid = _sequences(ids, length)
             first = starts.get(p, 0) + done + np.cumsum(most) - most
             place = permuted(first[rows] + parts, total, key)

@@ -1,9 +1,11 @@
-"""Encode texts with a word-based BPE tokenizer through tables of distinct words.
-
-Merges never cross white space, so a text's ids are its words' ids in order.
-Each worker keeps a table of the distinct words it has met: a word is encoded once
-when it first appears, and the ids are joined back by position.  Decoding joins
-ids to their pieces.  Texts stay where they were read; nothing is shuffled.
+"""Encode texts with a word-based BPE tokenizer through a table of distinct words.
+
+Merges never cross white space, so a text's ids are its words' ids in order.  Spark
+splits the texts, counts their distinct words and encodes each of the most frequent
+ones once.  This table has a fixed greatest size, so every task gets it whole and
+joins the ids back by position, while texts stay where they were read.  Words beyond
+it are nearly all different ones; a task encodes each once for a few megabytes of
+text.  Decoding joins ids to their pieces.
 """
 
 from __future__ import annotations
@@ -20,9 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from newsweave.llm.storage import written
 from newsweave.session import ship_package
 
-MOST_WORDS = 400_000
+#: The word table's greatest number of words, and of bytes in each.
+MOST_WORDS, MOST_BYTES = 400_000, 32
+#: Bytes of text, or token ids, that a task handles at a time, and during the count of words.
+AT_ONCE, COUNTED_AT_ONCE = 4 << 20, 16 << 20
+MOST_PIECES = 200_000
 #: Words whose normal form and pieces are plain: visible ASCII and Latin letters with one code point each.
 PLAIN = re.compile("[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0132-\u017f]+")
 PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
@@ -31,28 +38,22 @@ _SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 SYMBOLS = {b: chr(b) for b in _SHOWN} | {b: chr(256 + i) for i, b in enumerate(sorted({*range(256)} - {*_SHOWN}))}
 
 
-class WordTable:
-    """Ids of distinct words, kept in one flat array.
+class WordEncoder:
+    """Token ids of single words.
 
-    The table starts anew once it holds ``most_words``, which bounds its memory;
-    the ids do not depend on it.  Plain words are cut into pieces here and go to
-    the tokenizer's merge model; all others pass through the whole tokenizer.
+    Plain words are cut into pieces here and go to the tokenizer's merge model; all
+    others pass through the whole tokenizer.
     """
 
-    def __init__(self, definition: str, most_words: int = MOST_WORDS):
+    def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.most_words = Tokenizer.from_str(definition), most_words
+        self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.merge = self.tokenizer.model.tokenize
-        self._clear()
-
-    def _clear(self) -> None:
-        self.row: dict[bytes, int] = {}
         self.piece_ids: dict[str, list[int]] = {}
-        self.ids, self.starts, self.lengths = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def _ids(self, word: str) -> list[int]:
         if not PLAIN.fullmatch(word) or "<|" in word:
@@ -65,36 +66,45 @@ class WordTable:
             out += ids
         return out
 
-    def _add(self, words: list[bytes]) -> None:
-        found = [self._ids(w.decode()) for w in words]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum()))])
-        self.row.update(zip(words, range(len(self.row), len(self.row) + len(words))))
-
-    def encode(self, texts: list[str | None]) -> pa.ListArray:
-        """One list of ids for each text; a null text gives an empty list."""
-        split = [(t or "").encode().split() for t in texts]  # bytes split at ASCII white space only
-        words = list(chain.from_iterable(split))
-        if len(self.row) > self.most_words:
-            self._clear()
-        rows = list(map(self.row.get, words))
-        if None in rows:
-            self._add(list(dict.fromkeys(w for w, r in zip(words, rows) if r is None)))
-            rows = list(map(self.row.get, words))
-        rows = np.array(rows, np.int64)
-        lengths = self.lengths[rows]
-        ends = np.cumsum(lengths)
-        ids = self.ids[np.repeat(self.starts[rows] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
-        offsets = np.concatenate([[0], ends])[np.cumsum([0, *map(len, split)])]
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """One list of ids for each word."""
+        if len(self.piece_ids) > MOST_PIECES:
+            self.piece_ids.clear()
+        found = [self._ids(w) for w in words.to_pylist()]
+        offsets = np.cumsum([0, *map(len, found)])
+        ids = np.fromiter(chain.from_iterable(found), np.int32, int(offsets[-1]))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
 
 
 @lru_cache(maxsize=1)
-def word_table(definition: str) -> WordTable:
-    """The table of this Python worker; tasks that run in it one after another share it."""
-    return WordTable(definition)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder of this Python worker; tasks that run in it one after another share it."""
+    return WordEncoder(definition)
+
+
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """The words of each text, cut at ASCII white space; an empty or null text has one empty word."""
+    return pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+
+
+def join_ids(texts: pa.Array, table: pa.Table, encoder: WordEncoder) -> pa.ListArray:
+    """One list of ids for each text: its words' ids from ``table`` (word, ids) or else from ``encoder``."""
+    split = split_words(texts)
+    coded = split.flatten().dictionary_encode()
+    words, known = coded.dictionary, table["word"].combine_chunks()
+    place = pc.index_in(words, value_set=known)
+    new = encoder.encode(words.filter(place.is_null()))
+    place = np.array(place.fill_null(-1))
+    place[place < 0] = len(known) + np.arange(len(new))
+    lists = pa.concat_arrays([table["ids"].combine_chunks(), new])
+    starts, sizes = np.asarray(lists.offsets)[:-1][place], np.asarray(lists.value_lengths())[place]
+    rows = np.asarray(coded.indices)
+    lengths = sizes[rows]
+    ends = np.cumsum(lengths, dtype=np.int64)
+    within = np.repeat(starts[rows] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+    last = np.cumsum([0, *np.asarray(split.value_lengths())])
+    offsets = np.concatenate([[0], ends])[last]
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.asarray(lists.values)[within]))
 
 
 def _with(schema: StructType, name: str, kind) -> StructType:
@@ -113,19 +123,66 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 250) -> Iterato
             yield batch.slice(start, rows)
 
 
-def encode(df: DataFrame, definition: str, text: str = "text", ids: str = "ids") -> DataFrame:
-    """Add the token ids of ``text`` as ``ids`` (array of int; empty for null).
+def sized_batches(batches: Iterator[pa.RecordBatch], column: str, most: int = AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches where ``column`` reaches ``most`` bytes or list entries; single rows stay whole."""
+    for batch in batches:
+        values = batch.column(column)
+        sizes = (pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length)(values)
+        part = np.cumsum(np.asarray(pc.fill_null(sizes, 0)), dtype=np.int64) // most
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(edges, edges[1:]):
+            if end > start:
+                yield batch.slice(start, end - start)
 
-    ``definition`` is the tokenizer's JSON text, so executors need no file.  A
-    column already named ``ids`` is replaced; all others pass through.
+
+def frequent_words(df: DataFrame, text: str = "text", most_words: int = MOST_WORDS) -> DataFrame:
+    """The distinct words (column ``word``) that ``df`` repeats most, ``most_words`` at most.
+
+    Only words met twice within some megabytes of text are counted, which leaves out
+    most of the rare ones before the shuffle.  Ties that don't all fit stay out.
     """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sized_batches(batches, text, COUNTED_AT_ONCE):
+            found = pa.Table.from_struct_array(split_words(batch.column(text)).flatten().value_counts())
+            found = found.filter((pc.field("counts") > 1) & (pc.binary_length(pc.field("values")) <= MOST_BYTES))
+            yield from found.rename_columns(["word", "n"]).to_batches()
+
+    counted = df.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = written(counted.select("word", F.floor(16 * F.log2("n")).alias("level")), "words", free=True)
+    lowest, total = None, 0
+    for row in sorted(counted.groupBy("level").count().collect(), reverse=True):  # 1,024 levels at most
+        total += row["count"]
+        if total > most_words:
+            break
+        lowest = row["level"]
+    return counted.where(F.col("level") >= lowest if lowest is not None else F.lit(False)).select("word")
+
+
+def word_table(df: DataFrame, definition: str, text: str = "text", most_words: int = MOST_WORDS) -> pa.Table:
+    """Encode each frequent word of ``df`` once: columns word and ids, ``most_words`` rows at most."""
     ship_package(df.sparkSession)
     held = df.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = word_table(held.value)
-        for batch in small_batches(batches):
-            yield _put(batch, ids, table.encode(batch.column(text).to_pylist()))
+        for batch in batches:
+            yield _put(batch, "ids", word_encoder(held.value).encode(batch.column("word")))
+
+    return frequent_words(df, text, most_words).mapInArrow(run, "word string, ids array<int>").toArrow().combine_chunks()
+
+
+def encode(df: DataFrame, definition: str, text: str = "text", ids: str = "ids", most_words: int = MOST_WORDS) -> DataFrame:
+    """Add the token ids of ``text`` as ``ids`` (array of int; empty for null).
+
+    ``definition`` is the tokenizer's JSON text, so executors need no file.  A
+    column already named ``ids`` is replaced; all others pass through.  ``df`` is
+    read twice, first for its words.  The ids don't depend on ``most_words``.
+    """
+    held = df.sparkSession.sparkContext.broadcast((definition, word_table(df, definition, text, most_words)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, table = held.value
+        for batch in sized_batches(batches, text):
+            yield _put(batch, ids, join_ids(batch.column(text), table, word_encoder(own)))
 
     return df.mapInArrow(run, _with(df.schema, ids, ArrayType(IntegerType())))
 
@@ -147,7 +204,7 @@ def decode(df: DataFrame, definition: str, ids: str = "ids", text: str = "decode
         for piece, i in vocabulary.items():
             pieces[i] = piece
         table = pa.array(pieces, pa.string())
-        for batch in small_batches(batches):
+        for batch in sized_batches(batches, ids):
             lists = pc.fill_null(batch.column(ids), pa.scalar([], batch.column(ids).type))
             flat = lists.flatten()
             known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(pieces)))
