@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -27,9 +27,9 @@ from newsweave.session import ship_package
 
 #: The word table's greatest number of words, and of bytes in each.
 MOST_WORDS, MOST_BYTES = 400_000, 32
-#: Bytes of text, or token ids, that a task handles at a time, and during the count of words.
-AT_ONCE, COUNTED_AT_ONCE = 4 << 20, 16 << 20
-MOST_PIECES = 200_000
+#: Bytes of text that a task handles at a time, bytes while it counts words, and token ids while it decodes.
+AT_ONCE, COUNTED_AT_ONCE, DECODED_AT_ONCE = 4 << 20, 16 << 20, 1 << 19
+MOST_PIECES = 50_000
 #: Words whose normal form and pieces are plain: visible ASCII and Latin letters with one code point each.
 PLAIN = re.compile("[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0132-\u017f]+")
 PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
@@ -123,7 +123,7 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 250) -> Iterato
             yield batch.slice(start, rows)
 
 
-def sized_batches(batches: Iterator[pa.RecordBatch], column: str, most: int = AT_ONCE) -> Iterator[pa.RecordBatch]:
+def sized_batches(batches: Iterable[pa.RecordBatch], column: str, most: int = AT_ONCE) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches where ``column`` reaches ``most`` bytes or list entries; single rows stay whole."""
     for batch in batches:
         values = batch.column(column)
@@ -170,11 +170,36 @@ def word_table(df: DataFrame, definition: str, text: str = "text", most_words: i
     return frequent_words(df, text, most_words).mapInArrow(run, "word string, ids array<int>").toArrow().combine_chunks()
 
 
-def encode(df: DataFrame, definition: str, text: str = "text", ids: str = "ids", most_words: int = MOST_WORDS) -> DataFrame:
+@lru_cache(maxsize=1)
+def piece_table(definition: str) -> pa.Array:
+    """The vocabulary's pieces in the order of their ids."""
+    vocabulary = word_encoder(definition).tokenizer.get_vocab(with_added_tokens=True)
+    pieces = [None] * (max(vocabulary.values()) + 1)
+    for piece, i in vocabulary.items():
+        pieces[i] = piece
+    return pa.array(pieces, pa.string())
+
+
+def join_pieces(lists: pa.ListArray, pieces: pa.Array) -> pa.Array:
+    """The text of each list of ids."""
+    lists = pc.fill_null(lists, pa.scalar([], lists.type))
+    flat = lists.flatten()
+    known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(pieces)))
+    found = pieces.take(pc.if_else(known, flat, None))
+    offsets = np.concatenate([[0], np.cumsum(np.asarray(lists.value_lengths()))])
+    if found.null_count:
+        offsets = np.concatenate([[0], np.cumsum(np.asarray(found.is_valid()))])[offsets]
+        found = found.drop_null()
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), found), " ")
+
+
+def encode(df: DataFrame, definition: str, text: str = "text", ids: str = "ids", decoded: str | None = None,
+           most_words: int = MOST_WORDS) -> DataFrame:
     """Add the token ids of ``text`` as ``ids`` (array of int; empty for null).
 
-    ``definition`` is the tokenizer's JSON text, so executors need no file.  A
-    column already named ``ids`` is replaced; all others pass through.  ``df`` is
+    ``definition`` is the tokenizer's JSON text, so executors need no file.  With
+    ``decoded``, that column gets the text of the ids, as ``decode`` would add it.
+    Columns already named so are replaced; all others pass through.  ``df`` is
     read twice, first for its words.  The ids don't depend on ``most_words``.
     """
     held = df.sparkSession.sparkContext.broadcast((definition, word_table(df, definition, text, most_words)))
@@ -182,9 +207,12 @@ def encode(df: DataFrame, definition: str, text: str = "text", ids: str = "ids",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, table = held.value
         for batch in sized_batches(batches, text):
-            yield _put(batch, ids, join_ids(batch.column(text), table, word_encoder(own)))
+            batch = _put(batch, ids, join_ids(batch.column(text), table, word_encoder(own)))
+            for part in sized_batches([batch], ids, DECODED_AT_ONCE) if decoded else [batch]:
+                yield _put(part, decoded, join_pieces(part.column(ids), piece_table(own))) if decoded else part
 
-    return df.mapInArrow(run, _with(df.schema, ids, ArrayType(IntegerType())))
+    schema = _with(df.schema, ids, ArrayType(IntegerType()))
+    return df.mapInArrow(run, _with(schema, decoded, StringType()) if decoded else schema)
 
 
 def decode(df: DataFrame, definition: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
@@ -197,26 +225,8 @@ def decode(df: DataFrame, definition: str, ids: str = "ids", text: str = "decode
     held = df.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        vocabulary = Tokenizer.from_str(held.value).get_vocab(with_added_tokens=True)
-        pieces = [None] * (max(vocabulary.values()) + 1)
-        for piece, i in vocabulary.items():
-            pieces[i] = piece
-        table = pa.array(pieces, pa.string())
-        for batch in sized_batches(batches, ids):
-            lists = pc.fill_null(batch.column(ids), pa.scalar([], batch.column(ids).type))
-            flat = lists.flatten()
-            known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(pieces)))
-            found = table.take(pc.if_else(known, flat, None))
-            sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
-            offsets = np.concatenate([[0], np.cumsum(sizes)])
-            if found.null_count:
-                there = np.asarray(found.is_valid())
-                offsets = np.concatenate([[0], np.cumsum(there)])[offsets]
-                found = found.drop_null()
-            joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), found), " ")
-            yield _put(batch, text, joined)
+        for batch in sized_batches(batches, ids, DECODED_AT_ONCE):
+            yield _put(batch, text, join_pieces(batch.column(ids), piece_table(held.value)))
 
     return df.mapInArrow(run, _with(df.schema, text, StringType()))
 
@@ -235,8 +245,7 @@ def token_digests(spark, folder: str) -> DataFrame:
     """Token count and digests of the ids and the decoded text of every document."""
     definition = default_definition()
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    encoded = encode(docs, definition).drop("text")
-    return decode(encoded, definition).select(
+    return encode(docs, definition, decoded="decoded").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -74,9 +74,21 @@ def test_encoding_equals_the_library_and_decodes(spark, definition):
     r = random.Random(2)
     texts = [*ODD, *ODD, "İstanbul ΑΣ x<|endoftext|>y it's 'sand ½ \x85 _a_", *(prose(r, 40).title() for _ in range(20))]
     df = documents(spark, texts, ids=["clash"] * len(texts))
-    for row in word_bpe.decode(word_bpe.encode(df, definition), definition).collect():
+    found = word_bpe.encode(df, definition, decoded="text_again")
+    for row in word_bpe.decode(found, definition).collect():
         expected = library.encode(row.text or "", add_special_tokens=False).ids
-        assert row.ids == expected and row.decoded == library.decode(expected, skip_special_tokens=False)
+        assert row.ids == expected and row.decoded == row.text_again == library.decode(expected, skip_special_tokens=False)
+
+
+def test_words_beyond_the_table_get_the_same_ids(spark, definition):
+    """Made-up texts that repeat few words often; a table of any size, also an empty one, changes no id."""
+    texts = ["once twice twice", *["often again"] * 20, *["seldom often"] * 3]
+    df = documents(spark, texts).coalesce(1)
+    tables = {n: word_bpe.word_table(df, definition, most_words=n)["word"].to_pylist() for n in (0, 2, 10)}
+    assert tables[0] == [] and sorted(tables[2]) == ["again", "often"]
+    assert sorted(tables[10]) == ["again", "often", "seldom", "twice"]
+    ids = [sorted((r.doc_id, r.ids) for r in word_bpe.encode(df, definition, most_words=n).collect()) for n in tables]
+    assert ids[0] == ids[1] == ids[2]
 
 
 def test_shards_hold_every_sequence_in_slot_order(spark, definition, tmp_path):
