@@ -85,13 +85,32 @@ def test_communities_match_brute_force(spark):
     rng = random.Random(11)
     weeks = {dt.date(2024, 1, 1) + dt.timedelta(days=7 * i): random_graph(rng, rng.randint(4, 10), 0.3)
              for i in range(4)}
-    found = G.communities(edges_df(spark, weeks)).collect()
+    edges = edges_df(spark, weeks).checkpoint()
+    found = G.communities(edges).collect()
+    assert set(G.communities(edges, 2).collect()) == set(G.communities(edges, 2, task_cells=0).collect())
     for w, es in weeks.items():
         smallest = R.girvan_newman_level([(a, b) for a, b, _ in es])
         number = {first: i for i, first in enumerate(sorted(set(smallest.values())), 1)}
         assert {r.node: r.group for r in found if r.week_start == w} == {v: number[first] for v, first in smallest.items()}
 
 
+def test_communities_of_a_long_split_take_few_jobs(spark):
+    """Two cliques of 12 joined by 30 edges lose many edges before they part."""
+    rng = random.Random(5)
+    left, right = [f"l{i:02}" for i in range(12)], [f"r{i:02}" for i in range(12)]
+    inner = [(a, b, 1.0) for side in (left, right) for i, a in enumerate(side) for b in side[i + 1:]]
+    plain = inner + [(a, b, 1.0) for a, b in rng.sample([(a, b) for a in left for b in right], 30)]
+    edges = edges_df(spark, {W1: plain}).checkpoint()
+    spark.sparkContext.setJobGroup("split", "communities")
+    found = {r.node: r.group for r in G.communities(edges).collect()}
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("split"))
+    spark.sparkContext.setJobGroup("other", "other tests")
+    assert jobs < 60
+    smallest = R.girvan_newman_level([(a, b) for a, b, _ in plain])
+    number = {first: i for i, first in enumerate(sorted(set(smallest.values())), 1)}
+    assert found == {v: number[first] for v, first in smallest.items()}
+
+
 def test_equal_scores_rank_by_name(spark):
     """The leaves of a star are alike, so they follow in name order."""
     star = edges_df(spark, {W1: [("hub", leaf, 1.0) for leaf in "edcba"]})
