@@ -84,13 +84,15 @@ def sample(labelled: DataFrame, most_rows: int = TRAINING_ROWS) -> DataFrame:
     return labelled.join(F.broadcast(shares), "lang").where(uniform("text") < F.col("share")).select("text", "lang")
 
 
-def learn_profiles(labelled: DataFrame, length: int = PROFILE_LENGTH, most_rows: int = TRAINING_ROWS) -> dict[str, np.ndarray]:
+def learn_profiles(labelled: DataFrame, length: int = PROFILE_LENGTH, most_rows: int | None = None) -> dict[str, np.ndarray]:
     """Profiles of the languages in ``labelled`` (text, lang).
 
-    A ``sample`` is read; each row adds its n-grams' shares, so long texts do not
-    outweigh short ones.  Rows without a language or a letter add nothing.
+    Every row is read, or a ``sample`` if ``most_rows`` is given; each row adds its
+    n-grams' shares, so long texts do not outweigh short ones.  Rows without a
+    language or a letter add nothing.
     """
     ship_package(labelled.sparkSession)
+    rows = sample(labelled, most_rows) if most_rows else labelled.where("lang is not null and text is not null").select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = Letters()
@@ -105,21 +107,21 @@ def learn_profiles(labelled: DataFrame, length: int = PROFILE_LENGTH, most_rows:
                 weight = np.bincount(where, np.concatenate([w for _, w in found]))
                 yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(grams), pa.string()), "gram": grams, "weight": weight})
 
-    sums = (sample(labelled, most_rows).mapInArrow(count, "lang string, gram long, weight double")
+    sums = (rows.mapInArrow(count, "lang string, gram long, weight double")
             .groupBy("lang", "gram").agg(F.round(F.sum("weight"), 6).alias("weight")))
     best = Window.partitionBy("lang").orderBy(F.desc("weight"), "gram")
-    rows = sums.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= length).collect()
+    heads = sums.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= length).collect()
     profiles: dict[str, np.ndarray] = {}
-    for lang in sorted({r["lang"] for r in rows}):
-        profiles[lang] = np.array([r["gram"] for r in sorted((r for r in rows if r["lang"] == lang), key=lambda r: r["rank"])], np.int64)
+    for lang in sorted({r["lang"] for r in heads}):
+        profiles[lang] = np.array([r["gram"] for r in sorted((r for r in heads if r["lang"] == lang), key=lambda r: r["rank"])], np.int64)
     return profiles
 
 
-def farthest_known(labelled: DataFrame, profiles: dict[str, np.ndarray], length: int = PROFILE_LENGTH, most_rows: int = TRAINING_ROWS) -> float:
+def farthest_known(labelled: DataFrame, profiles: dict[str, np.ndarray], length: int = PROFILE_LENGTH) -> float:
     """The distance to the nearest profile beyond which a text is in none of the languages.
 
-    It is MARGIN times the distance that all but 1 % of a ``sample`` of labelled texts
-    keep to, so that some wrong labels do not move it.
+    It is MARGIN times the distance that all but 1 % of all labelled texts keep to, so
+    that some wrong labels do not move it.
     """
     ship_package(labelled.sparkSession)
     held = labelled.sparkSession.sparkContext.broadcast(list(profiles.values()))
@@ -130,7 +132,8 @@ def farthest_known(labelled: DataFrame, profiles: dict[str, np.ndarray], length:
             found = [nearest.distances(value) for value in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_pydict({"distance": pa.array([d.min() for d in found if len(d)], pa.float64())})
 
-    usual = sample(labelled, most_rows).mapInArrow(run, "distance double").agg(F.percentile_approx("distance", 0.99)).first()[0]
+    known = labelled.where("lang is not null and text is not null").select("text")
+    usual = known.mapInArrow(run, "distance double").agg(F.percentile_approx("distance", 0.99)).first()[0]
     return 1.0 if usual is None else min(1.0, MARGIN * usual)
 
 

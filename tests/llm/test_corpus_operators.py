@@ -205,6 +205,16 @@ def test_rare_languages_are_learned_whole(spark):
     assert sorted(language_profiles.learn_profiles(labelled, most_rows=30)) == ["xa", "xb"]
 
 
+def test_languages_are_learned_from_every_row(spark):
+    """A made-up language of ten texts with 4,000 copies each; a sample of 20,000 rows lacks some of the texts."""
+    labelled = documents(spark, [c * 3 for c in "abcdefghij"], lang=["xa"] * 10).crossJoin(spark.range(4000)).drop("id")
+    drawn = {r.text[0] for r in language_profiles.sample(labelled).select("text").distinct().collect()}
+    assert 0 < len(drawn) < 10
+    assert set(map(ord, "abcdefghij")) <= set(language_profiles.learn_profiles(labelled)["xa"].tolist())
+    known = language_profiles.learn_profiles(labelled.where(F.substring("text", 1, 1).isin(drawn)))
+    assert language_profiles.farthest_known(labelled, known) == 1.0
+
+
 def test_quality_rules_tell_noise_from_prose(spark):
     r = random.Random(10)
     good = [prose(r, 80) for _ in range(120)]
