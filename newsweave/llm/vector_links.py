@@ -1,15 +1,17 @@
-"""Link vectors of high cosine similarity by counting collisions of projections.
-
-Every vector is projected on many random directions.  On each direction the
-vectors are sorted, and two collide if both lie in the direction's upper end and
-within a window of one another.  Close vectors collide on several directions,
-others hardly ever.  The number of directions that a vector takes part in and the
-count that a pair must reach are calibrated on random pairs that are just similar
-enough; pairs that reach the count are compared exactly.
+"""Link vectors of high cosine similarity by collisions of their strongest directions.
+
+Directions come in two lists; a vector takes part in the pairs of directions, one of
+each list, on which its projections have the largest sums.  Close vectors share such a
+pair, others rarely do.  The lists grow with the square root of the number of vectors,
+so that a pair of directions does not fill up.  Vectors that collide are compared by a
+sketch of signs first, and exactly if that leaves open whether they are similar enough.
+The number of pairs that a vector takes part in is calibrated on random vectors that
+are just similar enough.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,39 +23,50 @@ from newsweave.llm.storage import written
 from newsweave.llm.word_bpe import small_batches
 from newsweave.session import ship_package
 
-THRESHOLD, DIRECTIONS, RECALL, WINDOW = 0.9, 8192, 0.995, 3.0
+THRESHOLD, RECALL, SIGNS = 0.9, 0.998, 128
 
 
-def directions(dimension: int) -> np.ndarray:
-    return np.random.default_rng(dimension).standard_normal((dimension, DIRECTIONS)).astype(np.float32)
+def directions(dimension: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Two lists of ``width`` directions, and those whose signs make up the sketch."""
+    random = np.random.default_rng(dimension)
+    one, other = random.standard_normal((2, dimension, width), np.float32)
+    return one, other, random.standard_normal((dimension, SIGNS), np.float32)
 
 
-def _upper(projected: np.ndarray, most: int) -> np.ndarray:
-    """Of each row, the ``most`` directions with the largest values."""
-    return np.argpartition(-projected, most - 1, axis=1)[:, :most]
+def list_width(count: int) -> int:
+    """How many directions each list holds for ``count`` vectors."""
+    return 1 << max(7, math.ceil(math.log2(4 * math.sqrt(count))))
 
 
-def calibrated(dimension: int, threshold: float, pairs: int = 1000) -> tuple[int, int]:
-    """How many directions a vector takes part in, and the collisions a pair needs.
+def strongest(values: np.ndarray, one: np.ndarray, other: np.ndarray, most: int) -> np.ndarray:
+    """Of each vector, the ``most`` pairs of directions with the largest sums of projections."""
+    sides = []
+    for projected in (values @ one, values @ other):
+        at = np.argpartition(-projected, most - 1, axis=1)[:, :most]
+        sides.append((at, np.take_along_axis(projected, at, axis=1)))
+    (i, x), (j, y) = sides
+    best = np.argpartition(-(x[:, :, None] + y[:, None, :]).reshape(len(values), -1), most - 1, axis=1)[:, :most]
+    return np.take_along_axis(i, best // most, axis=1) * one.shape[1] + np.take_along_axis(j, best % most, axis=1)
 
-    At least a share RECALL of random pairs exactly at the threshold reaches them.
+
+def calibrated(dimension: int, threshold: float, width: int, pairs: int = 2000) -> int:
+    """In how many pairs of directions a vector takes part.
+
+    At least a share RECALL of random vectors exactly at the threshold then collide.
     """
-    random, at = np.random.default_rng(5), directions(dimension)
+    random, (first, second, _) = np.random.default_rng(5), directions(dimension, width)
     one, other = random.standard_normal((2, pairs, dimension))
     one /= np.linalg.norm(one, axis=1, keepdims=True)
     other -= (other * one).sum(axis=1, keepdims=True) * one
     other /= np.maximum(np.linalg.norm(other, axis=1, keepdims=True), 1e-12)
-    first, second = one @ at, (threshold * one + np.sqrt(1 - threshold**2) * other) @ at
+    near = threshold * one + np.sqrt(max(0.0, 1 - threshold**2)) * other
     most = 12
-    while most < DIRECTIONS:
-        taken = np.zeros((2, pairs, DIRECTIONS), bool)
-        for k, values in enumerate((first, second)):
-            np.put_along_axis(taken[k], _upper(values, most), True, axis=1)
-        shared = (taken[0] & taken[1] & (np.abs(first - second) <= WINDOW * np.sqrt(2 - 2 * threshold))).sum(axis=1)
-        if (needed := int(np.quantile(shared, 1 - RECALL, method="lower"))) >= 2:
-            return most, needed
-        most *= 2
-    return DIRECTIONS, 0
+    while most < width:
+        taken = [np.concatenate([strongest(part.astype(np.float32), first, second, most) for part in np.array_split(v, 10)]) for v in (one, near)]
+        if np.mean([len(np.intersect1d(a, b, assume_unique=True)) > 0 for a, b in zip(*taken)]) >= RECALL:
+            return most
+        most += most // 3
+    return width
 
 
 def _dot(a: str, b: str) -> Column:
@@ -77,30 +90,32 @@ def linked_vectors(df: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         "norm", F.when(finite & F.exists("embedding", lambda x: x != 0), F.sqrt(_dot("embedding", "embedding"))))
     usable = rows.where("norm > 0 and vec_id is not null")
     distinct = written(usable.groupBy("embedding").agg(F.min("vec_id").alias("vec"), F.count("*").alias("copies"), F.first("norm").alias("norm")), "vectors")
-    sizes = [r[0] for r in distinct.select(F.size("embedding")).distinct().collect()]
-    held = spark.sparkContext.broadcast({n: calibrated(n, threshold) for n in sizes})
+    sizes = {r[0]: r[1] for r in distinct.groupBy(F.size("embedding")).count().collect()}
+    widths = {n: list_width(count) for n, count in sizes.items()}
+    held = spark.sparkContext.broadcast({n: (width, calibrated(n, threshold, width)) for n, width in widths.items()})
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = {n: directions(n) for n in held.value}
+        known = {n: directions(n, width) for n, (width, _) in held.value.items()}
         for batch in small_batches(batches, 500):
             lists, ids, norms = batch.column("embedding"), np.asarray(batch.column("vec")), np.asarray(batch.column("norm"))
             lengths = np.asarray(lists.value_lengths())
             for n in np.unique(lengths).tolist():
                 own = np.flatnonzero(lengths == n)
-                values = np.asarray(lists.take(pa.array(own)).flatten(), np.float64).reshape(-1, n) / norms[own][:, None]
-                projected, most = values.astype(np.float32) @ known[n], held.value[n][0]
-                taken = _upper(projected, most)
+                values = (np.asarray(lists.take(pa.array(own)).flatten(), np.float64).reshape(-1, n) / norms[own][:, None]).astype(np.float32)
+                (one, other, signs), most = known[n], held.value[n][1]
+                sketch = np.packbits(values @ signs > 0, axis=1).view(np.int64)
                 yield pa.RecordBatch.from_pydict({
-                    "size": np.full(taken.size, n, np.int32), "direction": taken.reshape(-1).astype(np.int32), "vec": np.repeat(ids[own], most),
-                    "place": np.take_along_axis(projected, taken, axis=1).reshape(-1)})
-
-    ends = written(distinct.mapInArrow(project, "size int, direction int, vec long, place float"), "projections")
-    needed = F.create_map(*(F.lit(x) for n in sizes for x in (n, held.value[n][1]))) if sizes else F.create_map(F.lit(0), F.lit(0))
-    window = WINDOW * float(np.sqrt(2 - 2 * threshold))
-    other = ends.select("size", "direction", F.col("vec").alias("b"), F.col("place").alias("place_b"))
-    pairs = (ends.withColumnRenamed("vec", "a").join(other, ["size", "direction"])
-             .where((F.col("a") < F.col("b")) & (F.abs(F.col("place") - F.col("place_b")) <= window))
-             .groupBy("size", "a", "b").agg(F.count("*").alias("collisions")).where(F.col("collisions") >= needed[F.col("size")]).select("a", "b"))
+                    "size": np.full(len(own) * most, n, np.int32), "direction": strongest(values, one, other, most).reshape(-1),
+                    "vec": np.repeat(ids[own], most), "low": np.repeat(sketch[:, 0], most), "high": np.repeat(sketch[:, 1], most)})
+
+    ends = written(distinct.mapInArrow(project, "size int, direction long, vec long, low long, high long"), "projections")
+    # Each sign differs with this probability at the threshold; four deviations more are let through.
+    apart = math.acos(max(-1.0, min(1.0, threshold))) / math.pi
+    most_apart = math.ceil(SIGNS * apart + 4 * math.sqrt(SIGNS * apart * (1 - apart)))
+    other = ends.select("size", "direction", *(F.col(c).alias(f"{c}_b") for c in ("vec", "low", "high")))
+    differing = F.bit_count(F.col("low").bitwiseXOR(F.col("low_b"))) + F.bit_count(F.col("high").bitwiseXOR(F.col("high_b")))
+    pairs = (ends.join(other, ["size", "direction"]).where((F.col("vec") < F.col("vec_b")) & (differing <= most_apart))
+             .select(F.col("vec").alias("a"), F.col("vec_b").alias("b")).distinct())
     side = lambda s: distinct.select(F.col("vec").alias(s), F.col("embedding").alias(f"e_{s}"), F.col("norm").alias(f"n_{s}"), F.col("copies").alias(f"copies_{s}"))
     links = written(pairs.join(side("a"), "a").join(side("b"), "b").where(_dot("e_a", "e_b") / (F.col("n_a") * F.col("n_b")) >= threshold)
                     .select("a", "b", "copies_a", "copies_b"), "links")

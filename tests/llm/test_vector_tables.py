@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from newsweave.llm import vector_codes, vectors, whitening
+from newsweave.llm import vector_codes, vector_links, vectors, whitening
 
 ODD = [None, [], [None] * 8, [float("nan")] * 8, [float("inf")] + [0.0] * 7, [1.0, 2.0]]
 
@@ -70,3 +70,14 @@ def test_whitening_equals_a_full_decomposition(spark, rows, dimension, repeated)
 def test_vectors_that_do_not_vary(spark):
     model = whitening.fit(spark.createDataFrame([([5, 7],)] * 3, "vector array<long>"))
     assert model.n == 1 and not model.variances.any() and whitening.fit(spark.createDataFrame([], "vector array<long>")) is None
+
+
+def test_collisions_grow_with_the_number_of_vectors_not_its_square():
+    found = []
+    for count in (1024, 4096):
+        vectors = np.random.default_rng(3).standard_normal((count, 32)).astype(np.float32)
+        width = vector_links.list_width(count)
+        one, other, _ = vector_links.directions(32, width)
+        together = np.unique(vector_links.strongest(vectors, one, other, 24), return_counts=True)[1]
+        found.append((together * (together - 1) // 2).sum())
+    assert found[1] < 8 * found[0]
