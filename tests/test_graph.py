@@ -1,10 +1,12 @@
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 
 from newsweave.operators import graph as G
 from newsweave.operators.graph_report import top_nodes
+from newsweave.operators.splits import FAR, PathLoads
 from tests import brute_force as R
 
 W1 = dt.date(2024, 1, 1)
@@ -137,3 +139,17 @@ def test_label_propagation_on_worked_graphs(worked):
     assert [groups[(W1, v)] for v in "abcdef"] == [1, 1, 1, 2, 2, 2]
     week2 = [groups[(W2, v)] for v in "abcxy"]
     assert week2[3] == week2[4] and week2[3] not in week2[:3]
+
+
+def test_path_loads_follow_removed_edges():
+    """Loads updated edge by edge equal those of the remaining graph searched anew."""
+    random = np.random.default_rng(3)
+    ends = np.array([(a, b) for a in range(40) for b in range(a + 1, 40) if random.random() < 0.08])
+    paths, left = PathLoads(ends, 40), np.ones(len(ends), bool)
+    for edge in random.permutation(len(ends)):
+        apart = paths.remove(edge)
+        left[edge] = False
+        fresh = PathLoads(ends[left], 40)
+        assert apart == (fresh.distance[tuple(ends[edge])] == FAR)
+        assert (paths.distance == fresh.distance).all() and (paths.ways == fresh.ways).all()
+        assert np.allclose(paths.load[left], fresh.load) and not paths.load[~left].any()
